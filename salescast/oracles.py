@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used by the tests.
+
+Each query reads the input tables registered as views under their own names.
+"""
+
+ORACLES: dict[str, str] = {}

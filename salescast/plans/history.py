@@ -183,3 +183,88 @@ def single_sku_forecast(spark: SparkSession, root: str, sku: str = DEFAULT_SKU)
 
 def forecast_grid(spark: SparkSession, root: str) -> DataFrame:
     return scoring.forecast_grid(catalog(spark, root), *JANUARY_2015)
+
+
+def sku_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.sku_case_collisions(read_table(spark, root, "txn_records"))
+
+
+def uncatalogued_skus(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.uncatalogued_skus(
+        read_table(spark, root, "txn_records"), read_table(spark, root, "products")
+    )
+
+
+def late_txn_records(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.late_txn_records(read_table(spark, root, "txn_records"), 3)
+
+
+def sku_history_profile(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.history_profile(daily(spark, root), catalog(spark, root))
+
+
+def top_skus_by_revenue(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    from salescast.operators import quality
+    from salescast.sources.txn import complete_txn
+
+    return quality.top_skus_by_revenue(complete_txn(read_table(spark, root, "txn_records")), k)
+
+
+def category_daily(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.category_daily(daily(spark, root), read_table(spark, root, "products"))
+
+
+def approx_active_skus(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.approx_active_skus(read_table(spark, root, "txn_records"))
+
+
+def approx_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.approx_revenue_quantiles(daily(spark, root))
+
+
+def approx_heavy_skus(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import quality
+
+    return quality.heavy_skus(read_table(spark, root, "txn_records"), 0.01)
+
+
+# Back-test settings: one cutoff, and three cutoffs with a 90-day test window.
+HOLDOUT_CUTOFF = dt.date(2014, 7, 1)
+ROLLING_CUTOFFS = (dt.date(2013, 7, 1), dt.date(2014, 1, 1), dt.date(2014, 7, 1))
+ROLLING_TEST_DAYS = 90
+
+
+def holdout_backtest(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import evaluation
+
+    return evaluation.holdout(daily(spark, root), HOLDOUT_CUTOFF, DEFAULT_PARAMS)
+
+
+def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    from salescast.operators import evaluation
+
+    return evaluation.rolling_holdout(
+        daily(spark, root), ROLLING_CUTOFFS, DEFAULT_PARAMS, ROLLING_TEST_DAYS
+    )
+
+
+def penalty_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Best penalty per sku and target; candidates in tie-break order l2, l1, none."""
+    from salescast.operators import evaluation
+
+    candidates = [TrainParams(reg_type="l2"), TrainParams(reg_type="l1"), TrainParams(reg_type="none")]
+    return evaluation.select_penalty(daily(spark, root), HOLDOUT_CUTOFF, candidates)
