@@ -42,19 +42,29 @@ BASE_TABLES = ("saved_models", "saved_scalers", "forecast_store", "ingest_log")
 # Horizon that freshly saved models are scored over by the forecast sink.
 SINK_HORIZON = (dt.date(2015, 1, 1), dt.date(2015, 4, 1))
 
-_SCHEMAS = {
-    **{t: schema_of(t) for t in BASE_TABLES},
-    "feed_transactions": StructType.fromDDL(st.FEED_TRANSACTIONS),
-    "feed_quarantine": StructType.fromDDL(st.FEED_QUARANTINE),
-    "txn_transactions": StructType.fromDDL(st.TXN_TRANSACTIONS),
-    "txn_quarantine": StructType.fromDDL(st.TXN_QUARANTINE),
+_STORE_DDL = {
+    "feed_transactions": st.FEED_TRANSACTIONS,
+    "feed_quarantine": st.FEED_QUARANTINE,
+    "txn_transactions": st.TXN_TRANSACTIONS,
+    "txn_quarantine": st.TXN_QUARANTINE,
 }
 
 
+def _schemas() -> dict[str, StructType]:
+    """Schemas of every store table (parsed when a session exists, not at import)."""
+    out = {t: schema_of(t) for t in BASE_TABLES}
+    out.update({t: StructType.fromDDL(ddl) for t, ddl in _STORE_DDL.items()})
+    return out
+
+
+def _columns(table: str) -> list[str]:
+    return _schemas()[table].fieldNames()
+
+
 def open_store(spark: SparkSession, store_root: str, base_root: str | None = None) -> VersionedStore:
     """The versioned store at `store_root`, with base store tables under `base_root`."""
     bases = {t: table_path(base_root, t) for t in BASE_TABLES} if base_root else {}
-    return VersionedStore(spark, store_root, bases, _SCHEMAS)
+    return VersionedStore(spark, store_root, bases, _schemas())
 
 
 def scratch_store(spark: SparkSession, root: str, name: str) -> VersionedStore:
@@ -82,8 +92,8 @@ def load_feed(store: VersionedStore, feed: DataFrame) -> DataFrame:
     v = store.next_version()
     parsed = store.write(v, "feed_parsed", feed_ops.parsed_delivered_lines(feed))
     ok = F.col("reject_reason").isNull()
-    accepted = parsed.where(ok).select(*_SCHEMAS["feed_transactions"].fieldNames())
-    rejected = parsed.where(~ok).select(*_SCHEMAS["feed_quarantine"].fieldNames())
+    accepted = parsed.where(ok).select(*_columns("feed_transactions"))
+    rejected = parsed.where(~ok).select(*_columns("feed_quarantine"))
     keys = feed_ops.LINE_KEY
     store.write(v, "feed_transactions", _only_new(store, "feed_transactions", accepted, keys))
     store.write(v, "feed_quarantine", _only_new(store, "feed_quarantine", rejected, keys))
@@ -152,8 +162,8 @@ def resume_feed_load(store: VersionedStore, feed: DataFrame) -> DataFrame:
         parsed = store.write(v, "feed_parsed", feed_ops.parsed_delivered_lines(rows))
         ok = F.col("reject_reason").isNull()
         keys = feed_ops.LINE_KEY
-        accepted = parsed.where(ok).select(*_SCHEMAS["feed_transactions"].fieldNames())
-        rejected = parsed.where(~ok).select(*_SCHEMAS["feed_quarantine"].fieldNames())
+        accepted = parsed.where(ok).select(*_columns("feed_transactions"))
+        rejected = parsed.where(~ok).select(*_columns("feed_quarantine"))
         added = store.write(
             v, "feed_transactions", _only_new(store, "feed_transactions", accepted, keys)
         )
