@@ -9,7 +9,7 @@ smaller line_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.functions.parsing import parsed_line, split_fields
@@ -17,6 +17,28 @@ from salescast.functions.parsing import parsed_line, split_fields
 LINE_KEY = ["file_name", "line_no"]
 
 
+def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
+    """Raw headerless CSV files under `path` as feed rows: file_name, line_no, raw, arrived_at.
+
+    Each file is read whole by one task and split on line breaks, which gives
+    exact 1-based line numbers (a split text read cannot number lines). Store
+    drops are small files; very large files belong in a splittable format.
+    arrived_at is the file's modification time. A trailing line break adds
+    no empty last line; a carriage return before it is removed.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.regexp_replace("value", r"\r?\n$", "").alias("text"),
+    )
+    lines = files.select(
+        "file_name", "arrived_at", F.posexplode(F.split("text", r"\r?\n", -1)).alias("pos", "raw")
+    )
+    return lines.select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "raw", "arrived_at"
+    )
+
+
 def scan_feed(feed: DataFrame) -> DataFrame:
     """Every feed row with `raw` split into its comma-separated fields.
 
