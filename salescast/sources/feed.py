@@ -124,3 +124,27 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
 def feed_transactions(feed: DataFrame) -> DataFrame:
     """Accepted delivered lines as transactions `sku, day, amount` for the daily roll-up."""
     return accepted_lines(feed).select("sku", F.col("sale_date").alias("day"), "amount")
+
+
+class RejectedLinesError(ValueError):
+    """Raised by the strict load when delivered lines fail validation."""
+
+
+def strict_feed_transactions(feed: DataFrame) -> DataFrame:
+    """`feed_transactions`, but raise when any delivered line is rejected.
+
+    For callers that prefer stopping over quarantining. The check is one
+    aggregation to at most one row per reject reason; the message gives
+    the counts.
+    """
+    counts = (
+        parsed_delivered_lines(feed)
+        .where(F.col("reject_reason").isNotNull())
+        .groupBy("reject_reason")
+        .count()
+        .collect()
+    )
+    if counts:
+        detail = ", ".join(f"{r['reject_reason']}: {r['count']}" for r in sorted(counts))
+        raise RejectedLinesError(f"rejected feed lines ({detail})")
+    return feed_transactions(feed)
