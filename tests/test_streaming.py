@@ -122,3 +122,33 @@ def test_txn_stream_counts_each_transaction_once(spark, scratch_dir):
     assert got == {("aaa", d): (3, 14.0), ("AAA ", d): (1, 2.0)}
     allrows = spark.createDataFrame([r for s in slices for r in s], schema)
     assert not diff_rows(sinks.daily(spark).collect(), txn_daily(allrows).collect())
+
+
+def test_feed_stream_survives_a_failed_batch(spark, scratch_dir):
+    sinks = FeedStreamSinks(f"{scratch_dir}/out")
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+    schema = schema_of("feed_lines")
+    failures = []
+
+    def fail_once(accepted, batch_id):
+        # the second batch fails after its sinks were written, as a lost job would
+        if batch_id == 1 and not failures:
+            failures.append(batch_id)
+            raise RuntimeError("made-up failure for the test")
+
+    for i, rows in enumerate(SLICES):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        query = start_feed_stream(read_feed_stream(spark, landing), sinks, checkpoint, on_accepted=fail_once)
+        try:
+            query.awaitTermination()
+        except Exception:
+            assert i == 1
+            start_feed_stream(read_feed_stream(spark, landing), sinks, checkpoint).awaitTermination()
+    assert failures == [1]
+    everything = spark.createDataFrame([r for s in SLICES for r in s], schema)
+    daily = daily_rollup(feed_ops.feed_transactions(everything)).select("sku", "day", "volume", "sale")
+    assert not diff_rows(sinks.daily(spark).collect(), daily.collect())
+    parsed = feed_ops.parsed_delivered_lines(everything).select(
+        "file_name", "line_no", "line_id", "arrived_at", "sku", "sale_date", "amount", "reject_reason"
+    )
+    assert not diff_rows(sinks.parsed_lines(spark).collect(), parsed.collect())
