@@ -7,7 +7,7 @@ exactly in decimal. Days without sales have no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.calendar import features
@@ -74,3 +74,29 @@ def labeled_points(daily: DataFrame) -> DataFrame:
     return typed.unpivot(["sku", "day"], ["volume", "sale"], "target", "label").select(
         "sku", "target", "day", "label", F.array(*features(F.col("day"))).alias("features")
     )
+
+
+def trading_gaps(daily: DataFrame) -> DataFrame:
+    """Per sku: how its trading days spread over its history.
+
+    Columns: sku, first_day, last_day, trading_days, idle_days (days in the
+    span without a sale), longest_gap (most days between two consecutive
+    trading days, 0 with one trading day). The model sees only trading days,
+    so a product with many idle days is forecast as if it sold every day.
+    The window is partitioned by sku over the daily table, which holds at
+    most one row per product and calendar day, so no partition outgrows the
+    calendar however many transactions a product has.
+    """
+    by_day = Window.partitionBy("sku").orderBy("day")
+    gaps = daily.select("sku", "day", F.datediff("day", F.lag("day").over(by_day)).alias("gap"))
+    g = gaps.groupBy("sku").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.coalesce(F.max("gap"), F.lit(0)).cast("int").alias("longest_gap"),
+    )
+    span = F.datediff("last_day", "first_day") + 1
+    return g.select(
+        "sku", "first_day", "last_day", "trading_days",
+        (span - F.col("trading_days")).cast("bigint").alias("idle_days"), "longest_gap",
+    )

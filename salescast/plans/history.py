@@ -268,3 +268,8 @@ def penalty_selection(spark: SparkSession, root: str) -> DataFrame:
 
     candidates = [TrainParams(reg_type="l2"), TrainParams(reg_type="l1"), TrainParams(reg_type="none")]
     return evaluation.select_penalty(daily(spark, root), HOLDOUT_CUTOFF, candidates)
+
+
+def sales_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: span of its history, trading days, idle days and longest gap between sales."""
+    return series.trading_gaps(daily(spark, root))

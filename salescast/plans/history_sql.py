@@ -232,6 +232,13 @@ SELECT lower(regexp_replace(p.category, '^\s+|\s+$', '', 'g')) AS category, d.so
        count(*)::BIGINT AS products, sum(d.volume)::BIGINT AS volume, sum(d.sale)::DECIMAL(28,4) AS sale
 FROM daily d JOIN products p USING (sku) GROUP BY 1, 2"""
 
+SALES_GAPS = f"""WITH {DAILY},
+g AS (SELECT sku, sold_on, sold_on - lag(sold_on) OVER (PARTITION BY sku ORDER BY sold_on) AS gap FROM daily)
+SELECT sku, min(sold_on) AS first_day, max(sold_on) AS last_day, count(*)::BIGINT AS trading_days,
+       (max(sold_on) - min(sold_on) + 1 - count(*))::BIGINT AS idle_days,
+       coalesce(max(gap), 0)::INT AS longest_gap
+FROM g GROUP BY sku"""
+
 ORACLES = {
     "txn_dedup": TXN_DEDUP,
     "txn_daily_rollup": TXN_DAILY_ROLLUP,
@@ -261,4 +268,5 @@ ORACLES = {
     "sku_history_profile": SKU_HISTORY_PROFILE,
     "top_skus_by_revenue": TOP_SKUS_BY_REVENUE,
     "category_daily": CATEGORY_DAILY,
+    "sales_gaps": SALES_GAPS,
 }

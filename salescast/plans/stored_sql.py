@@ -134,6 +134,14 @@ SELECT sku, count(*)::BIGINT AS days, avg(abs(ev)) AS mae_volume, avg(abs(es)) A
        avg(ev) AS bias_volume, avg(es) AS bias_sale
 FROM j GROUP BY sku"""
 
+NEGATIVE_FORECASTS = """
+SELECT sku, count(*) AS days,
+       count(*) FILTER (WHERE volume < 0) AS negative_volume_days,
+       count(*) FILTER (WHERE sale < 0) AS negative_sale_days,
+       min(volume) AS min_volume, min(sale) AS min_sale
+FROM forecast_store GROUP BY sku
+HAVING count(*) FILTER (WHERE volume < 0) > 0 OR count(*) FILTER (WHERE sale < 0) > 0"""
+
 ORACLES = {
     "model_lookup": MODEL_LOOKUP,
     "model_weights": MODEL_WEIGHTS,
@@ -148,4 +156,5 @@ ORACLES = {
     "forecast_coverage": FORECAST_COVERAGE,
     "forecast_by_category": FORECAST_BY_CATEGORY,
     "forecast_accuracy": FORECAST_ACCURACY,
+    "negative_forecasts": NEGATIVE_FORECASTS,
 }
