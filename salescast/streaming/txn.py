@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from salescast.operators.series import SALE_TYPE
 from salescast.sources.tables import schema_of
 from salescast.sources.txn import REQUIRED
-from salescast.streaming.sinks import BatchSink, summed
+from salescast.streaming.sinks import BatchSink, last_committed_batch, summed
 from salescast.streaming.state import prefer_rocksdb
 
 TXN_DAILY_DDL = f"sku string, sold_on date, volume bigint, sale {SALE_TYPE}"
@@ -52,11 +52,20 @@ class TxnStreamSinks:
     def daily_deltas(self) -> BatchSink:
         return BatchSink(f"{self.root}/txn_daily_deltas", StructType.fromDDL(TXN_DAILY_DDL))
 
+    @staticmethod
+    def _fold(rows: DataFrame) -> DataFrame:
+        return summed(rows, ["sku", "sold_on"], {"volume": "bigint", "sale": SALE_TYPE})
+
     def daily(self, spark: SparkSession) -> DataFrame:
         """Daily volume and revenue per exact sku and sold_on."""
-        return summed(
-            self.daily_deltas.read(spark), ["sku", "sold_on"], {"volume": "bigint", "sale": SALE_TYPE}
-        )
+        return self.daily_deltas.current(spark, self._fold)
+
+    def compact(self, spark: SparkSession, checkpoint: str) -> int | None:
+        """Snapshot the daily table up to the query's last committed batch."""
+        upto = last_committed_batch(spark, checkpoint)
+        if upto is not None:
+            self.daily_deltas.compact(spark, self._fold, upto)
+        return upto
 
 
 def write_batch(sinks: TxnStreamSinks, new_rows: DataFrame, batch_id: int) -> None:

@@ -152,3 +152,29 @@ def test_feed_stream_survives_a_failed_batch(spark, scratch_dir):
         "file_name", "line_no", "line_id", "arrived_at", "sku", "sale_date", "amount", "reject_reason"
     )
     assert not diff_rows(sinks.parsed_lines(spark).collect(), parsed.collect())
+
+
+def test_compaction_keeps_current_tables(spark, scratch_dir):
+    sinks = FeedStreamSinks(f"{scratch_dir}/out")
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+    schema = schema_of("feed_lines")
+    for i, rows in enumerate(SLICES):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        start_feed_stream(read_feed_stream(spark, landing), sinks, checkpoint).awaitTermination()
+        if i == 1:
+            assert sinks.compact(spark, checkpoint) == 1
+    everything = spark.createDataFrame([r for s in SLICES for r in s], schema)
+    daily = daily_rollup(feed_ops.feed_transactions(everything)).select("sku", "day", "volume", "sale")
+    assert not diff_rows(sinks.daily(spark).collect(), daily.collect())
+    parsed = feed_ops.parsed_delivered_lines(everything)
+    assert not diff_rows(
+        sinks.parsed_lines(spark).collect(),
+        parsed.select("file_name", "line_no", "line_id", "arrived_at", "sku", "sale_date", "amount",
+                      "reject_reason").collect(),
+    )
+    copies = {(r["file_name"], r["line_no"]): r["copies"] for r in sinks.delivered_lines(spark).collect()}
+    assert copies[("in/f2.csv", 1)] == 3
+    # compacting again at the last batch and reading gives the same tables
+    assert sinks.compact(spark, checkpoint) == 2
+    assert not diff_rows(sinks.daily(spark).collect(), daily.collect())
+    assert sinks.reject_counts(spark).count() == 5
