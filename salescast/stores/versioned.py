@@ -115,20 +115,19 @@ class VersionedStore:
         return self._read(path, table) if path else None
 
     def append_table(self, table: str) -> DataFrame | None:
-        """Base rows plus the rows every committed version appended, or None if none exist."""
-        parts = []
-        base = self._base(table)
-        if base is not None:
-            parts.append(base)
-        for v in self.committed():
-            if self._has(v, table):
-                parts.append(self._read(self.table_path(v, table), table))
-        if not parts:
+        """Base rows plus the rows every committed version appended, or None if none exist.
+
+        All folders are read by one Parquet scan, so the plan stays one node
+        however many versions the store has.
+        """
+        paths = [self.bases[table]] if table in self.bases else []
+        paths += [self.table_path(v, table) for v in self.committed() if self._has(v, table)]
+        if not paths:
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        reader = self.spark.read
+        if table in self.schemas:
+            reader = reader.schema(self.schemas[table])
+        return reader.parquet(*paths)
 
     def snapshot_table(self, table: str) -> DataFrame | None:
         """The newest committed full version of `table`, else its base, else None."""
