@@ -210,6 +210,7 @@ def training_run(
     horizon: tuple[dt.date, dt.date] | None = None,
     fit_intercept: bool = False,
     skip_sale_after_failed_volume: bool = True,
+    extra_tables: dict[str, DataFrame] | None = None,
 ) -> RunOutput:
     """Train both models per product, save them with the scalers, and optionally forecast.
 
@@ -220,7 +221,9 @@ def training_run(
     and, with a horizon, the forecasts and the upserted forecast store.
     A failed write raises before the commit, leaving the store unchanged.
     By default a product whose volume fit diverged gets no sale model saved,
-    as its sale fit shares the failed run's scaler.
+    as its sale fit shares the failed run's scaler. `extra_tables` are
+    written into the same version (for example a marker of what triggered
+    the run).
     """
     rows = series.catalog_semi_join(daily, catalog) if catalog is not None else daily
     saved_models = store.append_table("saved_models")
@@ -250,6 +253,8 @@ def training_run(
             st.FORECAST_KEY,
         )
         store.write(v, "forecast_store", merged)
+    for name, df in (extra_tables or {}).items():
+        store.write(v, name, df)
     store.commit(v)
     return RunOutput(v, saved_at, fits, models, scalers, status, forecasts)
 

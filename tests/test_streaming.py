@@ -178,3 +178,31 @@ def test_compaction_keeps_current_tables(spark, scratch_dir):
     assert sinks.compact(spark, checkpoint) == 2
     assert not diff_rows(sinks.daily(spark).collect(), daily.collect())
     assert sinks.reject_counts(spark).count() == 5
+
+
+def test_forecast_refresh_retrains_touched_products_once(spark, small_dir, scratch_dir):
+    from salescast.plans.runs import open_store
+    from salescast.streaming.refresh import ForecastRefresh
+
+    store = open_store(spark, f"{scratch_dir}/store")
+    sinks = FeedStreamSinks(f"{scratch_dir}/out")
+    catalog = spark.createDataFrame([("aaa",), ("ccc",), ("zzz",)], "sku string")
+    refresh = ForecastRefresh(store, sinks, catalog)
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+    schema = schema_of("feed_lines")
+    for rows in SLICES:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        start_feed_stream(read_feed_stream(spark, landing), sinks, checkpoint, on_accepted=refresh).awaitTermination()
+    # slice 1 touches aaa, slice 2 ccc, slice 3 aaa again
+    runs = store.append_table("refreshed_batches").collect()
+    assert sorted(r["batch_id"] for r in runs) == [0, 1, 2]
+    models = store.append_table("saved_models")
+    assert {r["sku"] for r in models.collect()} == {"aaa", "ccc"}
+    assert models.where("sku = 'aaa' AND target = 'volume'").count() == 2
+    versions = len(store.committed())
+    # replaying a published batch changes nothing
+    refresh(sinks.accepted.read_batch(spark, 2), 2)
+    assert len(store.committed()) == versions
+    fc = store.snapshot_table("forecast_store")
+    assert fc.select("sku").distinct().count() == 2
+    assert fc.groupBy("sku", "fc_date").count().where("count > 1").count() == 0
