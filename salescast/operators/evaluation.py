@@ -20,16 +20,19 @@ def errors(
     rows: DataFrame,
     fit_intercept: bool,
     keys: Sequence[str] = ("sku",),
+    model_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Mean squared error of each model on daily `rows`: keys, target, n, mse.
+    """Mean squared error of each model on daily `rows`: keys, model_keys, target, n, mse.
 
     The rows are joined to their models on the keys (a shuffle on both sides;
     the models side may be broadcast when Spark measures it small), scored at
-    their day and reduced by one grouped aggregation.
+    their day and reduced by one grouped aggregation. `model_keys` tell apart
+    several models of one key (each row is scored by all of them).
     """
     keys = list(keys)
+    model_keys = list(model_keys)
     joined = rows.select(*keys, "day", "volume", "sale").join(
-        wide.select(*keys, "mean", "std", *_MODEL_PARTS), keys
+        wide.select(*keys, *model_keys, "mean", "std", *_MODEL_PARTS), keys
     )
     z = training.standardise(
         features(F.col("day")),
@@ -48,8 +51,8 @@ def errors(
             for t in TARGETS
         ]
     )
-    long = joined.select(*keys, F.inline(per_target))
-    return long.groupBy(*keys, "target").agg(
+    long = joined.select(*keys, *model_keys, F.inline(per_target))
+    return long.groupBy(*keys, *model_keys, "target").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.pow(F.col("label") - F.col("pred"), 2)).alias("mse"),
     )
@@ -136,26 +139,18 @@ def select_penalty(
 ) -> DataFrame:
     """Per sku and target, the candidate penalty with the lowest out-of-time error.
 
-    The moments of the training rows are aggregated once (the identical
-    exchange is reused by every candidate), each candidate's fold runs on that
-    row, and all candidates are scored in one join and one aggregation keyed
-    by (sku, penalty). Ties go to the candidate listed first; NaN counts as
-    the worst error. Returns sku, target, best, best_mse.
+    The moments of the training rows are aggregated once and every
+    candidate's fold runs on that row; each test row is joined once to its
+    product's candidate models and scored by all of them in one aggregation
+    keyed by (sku, penalty). Ties go to the candidate listed first; NaN
+    counts as the worst error. Returns sku, target, best, best_mse.
     """
     c = date_lit(cutoff)
     train = daily.where(F.col("day") < c)
     test = daily.where(F.col("day") >= c)
-    moments = training.feature_moments(train)
-    wides = [
-        training.train_wide(moments, p).withColumn("penalty", F.lit(p.reg_type))
-        for p in candidates
-    ]
-    wide = wides[0]
-    for other in wides[1:]:
-        wide = wide.unionByName(other)
     names = [p.reg_type for p in candidates]
-    tagged = test.select("*", F.explode(F.array(*[F.lit(n) for n in names])).alias("penalty"))
-    errs = errors(wide, tagged, fit_intercept=False, keys=["sku", "penalty"])
+    wide = training.train_candidates(training.feature_moments(train), candidates, names, "penalty")
+    errs = errors(wide, test, fit_intercept=False, model_keys=["penalty"])
     rank = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("penalty"))
     # NaN sorts above every number in Spark, so it loses the minimum.
     order = F.struct(F.col("mse"), rank)

@@ -63,8 +63,14 @@ def feature_moments(daily: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFra
     )
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.avg(_x(j)).alias(f"mean_{FEATURES[j]}") for j in range(3)]
+    # A feature that is constant for the product has deviation exactly 0. The
+    # streaming variance can leave a rounding residue (around 1e-13) when
+    # partial aggregates merge, and its inverse would blow the residue up, so
+    # constancy is decided exactly from the feature's range.
     aggs += [
-        F.coalesce(F.stddev_samp(_x(j)), F.lit(0.0)).alias(f"std_{FEATURES[j]}")
+        F.when(F.min(_x(j)) == F.max(_x(j)), F.lit(0.0))
+        .otherwise(F.coalesce(F.stddev_samp(_x(j)), F.lit(0.0)))
+        .alias(f"std_{FEATURES[j]}")
         for j in range(3)
     ]
     aggs += [F.covar_pop(_x(j), _x(k)).alias(f"c_{j}{k}") for j, k in _PAIRS]
@@ -172,6 +178,18 @@ def params_struct(params: TrainParams) -> Column:
     )
 
 
+def _wide_columns(keys: Sequence[str]) -> list:
+    out = [*keys, "n"]
+    out += [
+        F.array(*[F.col(f"mean_{c}") for c in FEATURES]).alias("mean"),
+        F.array(*[F.col(f"std_{c}") for c in FEATURES]).alias("std"),
+    ]
+    for t in TARGETS:
+        out.append(F.array(*[F.col(f"{t}.w{j}") for j in range(3)]).alias(f"{t}_weights"))
+        out.append(F.col(f"mean_{t}").alias(f"{t}_intercept"))
+    return out
+
+
 def train_wide(
     moments: DataFrame, params: TrainParams = DEFAULT_PARAMS, keys: Sequence[str] = ("sku",)
 ) -> DataFrame:
@@ -184,15 +202,31 @@ def train_wide(
     """
     fits = F.struct(*[descent(t, params).alias(t) for t in TARGETS])
     fitted = moments.select("*", F.inline(F.array(fits)))
-    out = [*keys, "n"]
-    out += [
-        F.array(*[F.col(f"mean_{c}") for c in FEATURES]).alias("mean"),
-        F.array(*[F.col(f"std_{c}") for c in FEATURES]).alias("std"),
-    ]
-    for t in TARGETS:
-        out.append(F.array(*[F.col(f"{t}.w{j}") for j in range(3)]).alias(f"{t}_weights"))
-        out.append(F.col(f"mean_{t}").alias(f"{t}_intercept"))
-    return fitted.select(*out)
+    return fitted.select(*_wide_columns(keys))
+
+
+def train_candidates(
+    moments: DataFrame,
+    candidates: Sequence[TrainParams],
+    names: Sequence[str],
+    label: str = "candidate",
+    keys: Sequence[str] = ("sku",),
+) -> DataFrame:
+    """`train_wide` for several settings at once: one row per key and candidate.
+
+    Every candidate's folds run on the same moments row and are unpacked by
+    one generator, so the moments are aggregated once for all candidates.
+    The `label` column holds the candidate's name.
+    """
+    per = F.array(
+        *[
+            F.struct(F.lit(name).alias(label), *[descent(t, p).alias(t) for t in TARGETS])
+            for name, p in zip(names, candidates)
+        ]
+    )
+    fitted = moments.select("*", F.inline(per))
+    cols = _wide_columns(keys)
+    return fitted.select(*cols[: len(keys)], label, *cols[len(keys):])
 
 
 def models_long(wide: DataFrame, params: TrainParams | None = None) -> DataFrame:

@@ -123,3 +123,15 @@ def test_penalty_selection_matches_numpy(daily):
             row = got[(sku, target)]
             assert row["best"] == candidates[best].reg_type
             assert row["best_mse"] == pytest.approx(errs[best], rel=1e-7)
+
+
+def test_constant_feature_has_zero_deviation_across_partitions(spark):
+    # made-up history: one product selling every day of 2014, spread over many partitions
+    days = [dt.date(2014, 1, 1) + dt.timedelta(days=i) for i in range(365)]
+    rows = [("one_year", d, 1 + (i % 7), Decimal(i % 13)) for i, d in enumerate(days)]
+    df = spark.createDataFrame(rows, "sku string, day date, volume bigint, sale decimal(28,4)").repartition(8)
+    scaler = training.fit_scalers(df).collect()[0]
+    assert scaler["std"][0] == 0.0
+    model = {r["target"]: r for r in training.train_models(df).collect()}
+    assert model["volume"]["weights"][0] == 0.0
+    assert model["sale"]["weights"][0] == 0.0
