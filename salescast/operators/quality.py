@@ -44,21 +44,20 @@ def latest_status(ingest_log: DataFrame) -> DataFrame:
 def file_manifest(feed: DataFrame, ingest_log: DataFrame) -> DataFrame:
     """Per feed file: rows, distinct lines, rejected lines, arrival span and load status.
 
-    The per-line parse and copy counts come from one aggregation on
-    (file_name, line_no); the per-file totals reduce that.
+    The per-line parse, copy counts and arrival span come from one
+    aggregation on (file_name, line_no); the per-file totals reduce that, so
+    the feed is scanned and shuffled once.
     """
     lines = parsed_delivered_lines(feed)
-    span = feed.groupBy("file_name").agg(
-        F.min("arrived_at").alias("first_arrived"), F.max("arrived_at").alias("last_arrived")
-    )
     per_file = lines.groupBy("file_name").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("reject_reason").isNotNull(), F.lit(1))).alias("rejected"),
+        F.min("arrived_at").alias("first_arrived"),
+        F.max("last_arrived").alias("last_arrived"),
     )
     return (
-        per_file.join(span, "file_name")
-        .join(latest_status(ingest_log), "file_name", "left")
+        per_file.join(latest_status(ingest_log), "file_name", "left")
         .select("file_name", "rows", "lines", "rejected", "first_arrived", "last_arrived", "status")
     )
 

@@ -81,24 +81,27 @@ def delivered_lines(feed: DataFrame) -> DataFrame:
     """One row per delivered line (file_name, line_no), taken from its first copy.
 
     Columns: file_name, line_no, line_id (smallest among copies), raw and
-    first_arrived (earliest arrived_at) of the first copy, copies (row count).
+    arrived_at (earliest) of the first copy, copies (row count) and
+    last_arrived (latest arrival of any copy).
     """
     first = F.min(F.struct("arrived_at", "line_id", "raw"))
     return feed.groupBy(*LINE_KEY).agg(
         first.alias("first"),
         F.min("line_id").alias("line_id"),
         F.count(F.lit(1)).alias("copies"),
+        F.max("arrived_at").alias("last_arrived"),
     ).select(
         *LINE_KEY,
         "line_id",
         F.col("first.raw").alias("raw"),
         F.col("first.arrived_at").alias("arrived_at"),
         "copies",
+        "last_arrived",
     )
 
 
 def parsed_delivered_lines(feed: DataFrame) -> DataFrame:
-    """Delivered lines with their parse: file_name, line_no, line_id, raw, arrived_at, copies,
+    """Delivered lines with their parse: file_name, line_no, line_id, raw, arrived_at, copies, last_arrived,
     sku, sale_date, amount, reject_reason."""
     return parse_lines(delivered_lines(feed))
 
