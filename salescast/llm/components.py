@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +16,38 @@ def _digest(edges: DataFrame) -> tuple[int, int | None]:
     return row["n"], row["x"]
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Map every node of `edges` (columns u, v) to the smallest node it is connected with.
+def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Smallest connected node of every node of the edges in one task."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        top = node
+        while parent.setdefault(top, top) != top:
+            top = parent[top]
+        while parent[node] != top:
+            parent[node], node = top, parent[node]
+        return top
+
+    for batch in batches:
+        for u, v in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = root(u), root(v)
+            parent[max(a, b)] = min(a, b)
+    nodes = list(parent)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "root"])
+
+
+def connected_components(edges: DataFrame, scratch: Scratch, most_in_a_task: int = 2_000_000) -> DataFrame:
+    """Map every node of `edges` (long columns u, v) to the smallest node it is connected with.
 
-    Returns `node, root`. Rounds of large-star and small-star steps: each step links a node's
-    neighbours to the smallest of them, so the graph shrinks to stars in O(log^2) rounds however long
-    its chains are. Minima are partial aggregates and the links come from equi-joins, so a node with
-    very many neighbours is not gathered anywhere. Self-loops keep their node; null ends are ignored.
+    Returns `node, root`. Self-loops keep their node; edges with a null end are ignored. Up to `most_in_a_task`
+    edges are joined up in one task. More of them take rounds of large-star and small-star steps: each links a
+    node's neighbours to the smallest of them, so the graph shrinks to stars in O(log^2) rounds however long its
+    chains are. Minima are partial aggregates and the links come from equi-joins, so a node with very many
+    neighbours is not gathered anywhere.
     """
-    given = edges.where("u is not null and v is not null")
+    given = edges.where("u is not null and v is not null").select("u", "v")
+    if given.limit(most_in_a_task + 1).count() <= most_in_a_task:
+        return scratch.write(given.coalesce(1).mapInArrow(_roots, "node long, root long"))
     nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
     current = scratch.write(
         given.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
