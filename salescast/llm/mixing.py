@@ -19,7 +19,7 @@ CELL_BITS = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def targets(sizes: Sequence[float], weights: Sequence[float], most: float = 3.0) -> list[float]:
+def targets(sizes: Sequence[int], weights: Sequence[float], most: float = 3.0) -> list[float]:
     """Share the sum of `sizes` by `weights`; no target exceeds `most` times its size, the rest share what is over."""
     out, open_ = [0.0] * len(sizes), set(range(len(sizes)))
     left = float(sum(sizes))
@@ -31,7 +31,7 @@ def targets(sizes: Sequence[float], weights: Sequence[float], most: float = 3.0)
                 out[i] = left * weights[i] / total
             break
         for i in full:
-            out[i] = most * sizes[i]
+            out[i] = float(most * sizes[i])
         left -= sum(out[i] for i in full)
         open_ -= set(full)
     return out

@@ -116,12 +116,13 @@ def fit(
     min_share: float = 0.002,
     steps: int = 60,
     rate: float = 0.1,
-    penalty: float = 3e-4,
+    prior: float = 5.0,
 ) -> OrdinalModel | None:
     """Fit the model on the texts of `docs` rated in `ratings` (doc_id, grade from 0 to `grades - 1`).
 
     At most `max_rows` ratings are used, chosen by a hash of the id, so reruns agree. Features present in
-    under `min_share` of the rated texts get no weight. Every step sums the gradient over the partitions of
+    under `min_share` of the rated texts get no weight, and `prior` pulls weights to zero the more the fewer texts
+    are rated. Every step sums the gradient over the partitions of
     the sample; only that sum, of fixed width, reaches the driver. Ratings with a null grade or id do not
     count; None is returned when no rated text is left.
     """
@@ -145,7 +146,7 @@ def fit(
         model = OrdinalModel(kept, at[: len(kept)], at[len(kept) :])
         parts = sample.mapInArrow(lambda batches, m=model: _gradients(m, batches), "gradient binary").collect()
         gradient = np.sum([np.frombuffer(p["gradient"]) for p in parts], axis=0) / n
-        gradient[: len(kept)] += penalty * at[: len(kept)]
+        gradient[: len(kept)] += prior / n * at[: len(kept)]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         at = at - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         at[len(kept) :] = np.sort(at[len(kept) :])
