@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salescast.functions.text import strip_spaces
+
 # A date is a four-digit year, a 1-2 digit month and a 1-2 digit day joined by
-# ASCII hyphens; the parse below then rejects impossible calendar days.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# ASCII hyphens, from year 1 on; the parse below then rejects impossible calendar days.
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 DATE_FORMAT = "yyyy-M-d"
 
 # An amount is an optionally signed plain decimal with at most four decimals.
 AMOUNT_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,4})?$"
 AMOUNT_TYPE = "decimal(18,4)"
 
-# White space removed around the amount before it is checked.
-EDGE_SPACE = r"^\s+|\s+$"
-
 # Reject reasons, in the order they are tested.
 REJECT_REASONS = ("too_few_fields", "empty_sku", "bad_date", "bad_amount")
 
@@ -38,7 +37,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """The decimal amount written in `text`, trimmed, or null when it is not one."""
-    trimmed = F.regexp_replace(text, EDGE_SPACE, "")
+    trimmed = strip_spaces(text)
     return F.when(trimmed.rlike(AMOUNT_TEXT), trimmed.try_cast(AMOUNT_TYPE))
 
 

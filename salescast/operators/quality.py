@@ -174,3 +174,18 @@ def heavy_skus(txn: DataFrame, min_share: float = 0.01) -> DataFrame:
     return per_sku.select("sku", (F.col("c") / total).alias("share")).where(
         F.col("share") >= min_share
     )
+
+
+def forecast_versions(writes: DataFrame) -> DataFrame:
+    """Number the written forecasts of each product and day from the oldest, with the change since the one before.
+
+    Versions follow each other by written_at, ties by write_id; the last one is current.
+    """
+    key = Window.partitionBy("sku", "fc_date")
+    in_order = key.orderBy("written_at", "write_id")
+    change = lambda c: (F.col(c) - F.lag(c).over(in_order)).alias(f"{c}_change")
+    version = F.row_number().over(in_order).cast("bigint")
+    return writes.select(
+        "sku", "fc_date", version.alias("version"), "write_id", "volume", "sale", "written_at",
+        change("volume"), change("sale"), F.lead("write_id").over(in_order).isNull().alias("is_current"),
+    )

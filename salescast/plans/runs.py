@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from salescast.config import DEFAULT_HORIZON, DEFAULT_PARAMS, FEATURES, TARGETS, TrainParams
 from salescast.operators import scoring, series, training
-from salescast.operators.quality import latest_status
+from salescast.operators.quality import forecast_versions, latest_status
 from salescast.plans.history import training_status_of
 from salescast.sources import feed as feed_ops
 from salescast.sources.catalog import sku_catalog
@@ -52,7 +52,7 @@ _STORE_DDL = {
 
 def _schemas() -> dict[str, StructType]:
     """Schemas of every store table (parsed when a session exists, not at import)."""
-    out = {t: schema_of(t) for t in BASE_TABLES}
+    out = {t: schema_of(t) for t in (*BASE_TABLES, "forecast_writes")}
     out.update({t: StructType.fromDDL(ddl) for t, ddl in _STORE_DDL.items()})
     return out
 
@@ -98,6 +98,7 @@ def load_feed(store: VersionedStore, feed: DataFrame) -> DataFrame:
     store.write(v, "feed_transactions", _only_new(store, "feed_transactions", accepted, keys))
     store.write(v, "feed_quarantine", _only_new(store, "feed_quarantine", rejected, keys))
     store.commit(v)
+    store.discard(v, "feed_parsed")
     return store.append_table("feed_transactions")
 
 
@@ -116,9 +117,22 @@ def load_txn_export(store: VersionedStore, txn: DataFrame) -> DataFrame:
     store.write(v, "txn_transactions", _only_new(store, "txn_transactions", good, ["txn_id"]))
     store.write(v, "txn_quarantine", _only_new(store, "txn_quarantine", bad, ["txn_id"]))
     store.commit(v)
+    store.discard(v, "txn_checked")
     return store.append_table("txn_transactions")
 
 
+def record_forecast_writes(store: VersionedStore, writes: DataFrame) -> DataFrame:
+    """Keep every forecast ever written: add the writes not yet in the history, and return all of it.
+
+    Copies of a write_id count once, so recording the same writes again adds nothing.
+    """
+    v = store.next_version()
+    columns = _columns("forecast_writes")
+    store.write(v, "forecast_writes", _only_new(store, "forecast_writes", writes.select(*columns).distinct(), ["write_id"]))
+    store.commit(v)
+    return store.append_table("forecast_writes")
+
+
 def pending_files(feed: DataFrame, ingest_log: DataFrame | None) -> DataFrame:
     """Feed files with no log entry or whose newest entry is not `committed`."""
     files = feed.select("file_name").distinct()
@@ -234,7 +248,7 @@ def training_run(
     models = store.write(
         v, "saved_models", st.model_rows(
             fits, params, saved_at, st.next_id(saved_models, "model_id"),
-            skip_sale_after_failed_volume,
+            skip_sale_after_failed_volume, fit_intercept,
         ),
     )
     scalers = store.write(
@@ -381,6 +395,12 @@ def scaler_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_store_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every written forecast per product and day, and how it moved since the one before."""
+    store = scratch_store(spark, root, "forecast-history")
+    return forecast_versions(record_forecast_writes(store, read_table(spark, root, "forecast_writes")))
+
+
 def predictions_sink(spark: SparkSession, root: str) -> DataFrame:
     """Upsert first-quarter 2015 forecasts of the current saved models into the forecast store."""
     store = scratch_store(spark, root, "predictions-sink")

@@ -106,7 +106,15 @@ SELECT sku, fc_date, volume, sale FROM fresh
 UNION ALL
 SELECT sku, fc_date, volume, sale FROM forecast_store ANTI JOIN fresh USING (sku, fc_date)"""
 
+FORECAST_STORE_HISTORY = """
+SELECT sku, fc_date, row_number() OVER o AS version, write_id, volume, sale, written_at,
+       volume - lag(volume) OVER o AS volume_change, sale - lag(sale) OVER o AS sale_change,
+       lead(write_id) OVER o IS NULL AS is_current
+FROM (SELECT DISTINCT * FROM forecast_writes)
+WINDOW o AS (PARTITION BY sku, fc_date ORDER BY written_at, write_id)"""
+
 ORACLES = {
+    "forecast_store_history": FORECAST_STORE_HISTORY,
     "ingest_feed": INGEST_FEED,
     "ingest_txn_export": INGEST_TXN_EXPORT,
     "ingest_resume": INGEST_RESUME,

@@ -9,7 +9,7 @@ smaller line_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescast.functions.parsing import parsed_line, split_fields
@@ -18,24 +18,27 @@ LINE_KEY = ["file_name", "line_no"]
 
 
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Raw headerless CSV files under `path` as feed rows: file_name, line_no, raw, arrived_at.
+    """Raw headerless CSV files under `path` as feed rows: line_id, file_name, line_no, raw, arrived_at.
 
-    Each file is read whole by one task and split on line breaks, which gives
-    exact 1-based line numbers (a split text read cannot number lines). Store
-    drops are small files; very large files belong in a splittable format.
-    arrived_at is the file's modification time. A trailing line break adds
-    no empty last line; a carriage return before it is removed.
+    Files are read in splits, so their size does not matter. Lines are counted
+    per split; a line's 1-based number is its place in its split plus the lines
+    of the file's earlier splits. line_id is unique within one reading, and
+    arrived_at is the file's modification time. A trailing line break adds no
+    empty last line; a carriage return at a line's end is removed.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("text"),
     )
-    lines = files.select(
-        "file_name", "arrived_at", F.posexplode(F.split("text", r"\r?\n", -1)).alias("pos", "raw")
-    )
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "raw", "arrived_at"
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file_name", "block_start").agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
+    before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    splits = splits.select("file_name", "block_start", (before + 1 - F.col("first_id")).alias("shift"))
+    return lines.join(splits, ["file_name", "block_start"]).select(
+        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "raw", "arrived_at"
     )
 
 
@@ -66,15 +69,12 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 def parse_transactions(feed: DataFrame) -> DataFrame:
     """One parsed row per distinct line_id: typed sale or reject reason.
 
-    Exact copies share their line_id and text, so they are collapsed before
-    parsing (a partial, map-side aggregation on line_id).
+    Exact copies share their line_id and text, so they parse to equal rows and
+    are collapsed after parsing: the raw text is not moved.
     """
-    distinct_ids = feed.select("line_id", "file_name", "line_no", "raw").dropDuplicates(
-        ["line_id"]
-    )
-    return parse_lines(distinct_ids).select(
+    return parse_lines(feed).select(
         "line_id", "file_name", "line_no", "sku", "sale_date", "amount", "reject_reason"
-    )
+    ).distinct()
 
 
 def delivered_lines(feed: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ SCHEMAS: dict[str, str] = {
     "forecast_store": (
         "sku string, fc_date date, volume bigint, sale bigint, written_at timestamp_ntz"
     ),
+    "forecast_writes": (
+        "write_id bigint, sku string, fc_date date, volume bigint, sale bigint, written_at timestamp_ntz"
+    ),
     "forecast_requests": (
         "request_id bigint, sku string, start_on date, end_on date, requested_at timestamp_ntz"
     ),

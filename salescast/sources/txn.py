@@ -15,7 +15,7 @@ REQUIRED = ["sku", "sold_on", "amount"]
 
 def dedup_txn(txn: DataFrame) -> DataFrame:
     """One row per txn_id; copies are identical, so any one is kept, nulls included."""
-    return txn.select(*TXN_COLUMNS).dropDuplicates(["txn_id"])
+    return txn.select(*TXN_COLUMNS).distinct()
 
 
 def complete_txn(txn: DataFrame) -> DataFrame:
@@ -39,22 +39,14 @@ def txn_transactions(txn: DataFrame) -> DataFrame:
 
 
 def txn_daily(txn: DataFrame) -> DataFrame:
-    """Daily rows `sku, day, volume, sale` from the export in a single shuffle.
-
-    Copies of a txn_id are identical, so they share sku and sold_on. Hashing
-    the complete rows on (sku, sold_on) therefore puts every copy of a
-    transaction in the partition of its product-day: the per-transaction
-    de-duplication and the daily aggregation then both run without a further
-    exchange. A product that holds a large share of the rows is spread over
-    its many days.
+    """Daily rows `sku, day, volume, sale` from the export.
+
+    Copies of a txn_id are identical, so a hash aggregation over the whole rows
+    removes them wherever they lie. The roll-up then sums per task before it
+    moves anything, so a product-day with very many sales burdens no single task.
     """
     from salescast.operators.series import daily_rollup
 
     cond = F.col("sku").isNotNull() & F.col("sold_on").isNotNull() & F.col("amount").isNotNull()
-    rows = (
-        txn.where(cond)
-        .select("txn_id", "sku", F.col("sold_on").alias("day"), "amount")
-        .repartition("sku", "day")
-        .dropDuplicates(["sku", "day", "txn_id"])
-    )
+    rows = txn.where(cond).select("txn_id", "sku", F.col("sold_on").alias("day"), "amount").distinct()
     return daily_rollup(rows)

@@ -75,15 +75,23 @@ def model_rows(
     saved_at: dt.datetime,
     first_id: int,
     skip_sale_after_failed_volume: bool = True,
+    fit_intercept: bool = False,
 ) -> DataFrame:
     """New saved_models rows for both targets of every product in `wide`.
 
-    Models are stored without an intercept (the forecast is the centred
-    deviation). When the volume fit has non-finite weights, that product's
+    The intercept is stored if the run forecasts with one; else it is null and
+    the forecast is the centred deviation. When the volume fit has non-finite weights, that product's
     sale model is not saved, as the sale fit reuses the volume run's scaler.
     """
     entries = F.array(
-        *[F.struct(F.lit(t).alias("target"), F.col(f"{t}_weights").alias("weights")) for t in TARGETS]
+        *[
+            F.struct(
+                F.lit(t).alias("target"),
+                F.col(f"{t}_weights").alias("weights"),
+                (F.col(f"{t}_intercept") if fit_intercept else F.lit(None)).cast("double").alias("intercept"),
+            )
+            for t in TARGETS
+        ]
     )
     if skip_sale_after_failed_volume:
         volume_ok = weights_finite(F.col("volume_weights"))
@@ -93,7 +101,7 @@ def model_rows(
         "sku",
         "target",
         "weights",
-        F.lit(None).cast("double").alias("intercept"),
+        "intercept",
         params_struct(params).alias("params"),
         ts_lit(saved_at).alias("saved_at"),
     )

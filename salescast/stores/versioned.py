@@ -47,6 +47,7 @@ class VersionedStore:
         self.root = root.rstrip("/")
         self.bases = dict(bases or {})
         self.schemas = dict(schemas or {})
+        self._written: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,7 +83,8 @@ class VersionedStore:
         return f"{self.root}/v={version}/{table}"
 
     def _has(self, version: int, table: str) -> bool:
-        return self._exists(f"{self.table_path(version, table)}/_SUCCESS")
+        # The commit marker vouches for every table of the version.
+        return self._exists(self.table_path(version, table))
 
     def write(self, version: int, table: str, df: DataFrame) -> DataFrame:
         """Write `df` as `table` of the (uncommitted) `version` and return it read back.
@@ -94,8 +96,16 @@ class VersionedStore:
             raise ValueError(f"version {version} is already committed")
         path = self.table_path(version, table)
         df.write.mode("overwrite").parquet(path)
+        self._written.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def discard(self, version: int, table: str) -> None:
+        """Delete a work table that this store object wrote; others are left alone."""
+        path = self.table_path(version, table)
+        if path in self._written:
+            self._written.remove(path)
+            self._fs.delete(self._Path(path), True)
+
     def commit(self, version: int) -> None:
         """Publish every table written under `version` at once."""
         marker = self._Path(f"{self.root}/_commits/v={version}")

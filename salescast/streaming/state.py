@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_PROVIDER_NAME = "HDFSBackedStateStoreProvider"
 
 
 def prefer_rocksdb(spark: SparkSession) -> None:
@@ -17,6 +16,5 @@ def prefer_rocksdb(spark: SparkSession) -> None:
     checkpoints it incrementally. A query that restarts from a checkpoint keeps
     the provider recorded there.
     """
-    chosen = spark.conf.get(PROVIDER_KEY, None)
-    if not chosen or chosen.endswith(DEFAULT_PROVIDER_NAME):
+    if PROVIDER_KEY not in spark.conf.getAll:
         spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "feed_lines", "txn_records", "products", "saved_models", "saved_scalers",
-    "forecast_store", "forecast_requests", "ingest_log",
+    "forecast_store", "forecast_requests", "forecast_writes", "ingest_log",
 )
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import datetime as dt
+
+from salescast.plans import runs
 from salescast.sources.feed import read_feed_text, scan_feed
 
 
@@ -26,6 +29,39 @@ def test_files_become_numbered_lines(spark, scratch_dir):
         ("feed-2.csv", 3, "ccc,2014-01-04,3,extra"),
     ]
     assert rows.where("arrived_at IS NULL").count() == 0
-    fields = {r["raw"]: r["n_fields"] for r in scan_feed(rows.withColumn("line_id", rows.line_no)).collect()}
+    fields = {r["raw"]: r["n_fields"] for r in scan_feed(rows).collect()}
     assert fields["ccc,2014-01-04,3,extra"] == 4
     assert fields[""] == 1
+
+
+def test_line_numbers_hold_across_splits_and_last_empty_lines_stay(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "big.csv")
+    lines = [f"p{i % 7},2014-01-{1 + i % 28:02d},{i}" for i in range(20_000)] + ["", ""]
+    with open(path, "w") as f:
+        f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_feed_text(spark, path)
+        assert rows.rdd.getNumPartitions() > 1
+        got = {r["line_no"]: r["raw"] for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == dict(enumerate(lines, 1))
+
+
+def test_csv_folder_to_stored_forecasts(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    # made-up sales of one product that grow by the day of the month, and one bad line
+    with open(os.path.join(folder, "feed.csv"), "w") as f:
+        f.write("".join(f"aaa,2014-01-{d:02d},{d * 10}\n" for d in range(1, 29)) + "aaa,never,1\n")
+    store = runs.open_store(spark, f"{scratch_dir}/store")
+    loaded = runs.load_feed(store, read_feed_text(spark, folder)).selectExpr("sku", "sale_date AS day", "amount")
+    catalog = spark.createDataFrame([("aaa",), ("bbb",)], "sku string")
+    horizon = (dt.date(2014, 2, 1), dt.date(2014, 2, 11))
+    run = runs.forecast_job(store, loaded, catalog, horizon=horizon)
+    sales = [r["sale"] for r in run.forecasts.orderBy("fc_date").collect()]
+    assert len(sales) == 10 and sales == sorted(sales) and sales[0] < 0
+    assert {r["sku"]: r["status"] for r in run.status.collect()} == {"aaa": "ok", "bbb": "no_history"}
+    assert store.snapshot_table("forecast_store").count() == 10

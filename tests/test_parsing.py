@@ -37,6 +37,8 @@ LINES = [
     ("sku,2014-01-05,1 000", None, None, None, "bad_amount"),
     ("sku,2014-01-05,1.", None, None, None, "bad_amount"),
     ("sku,2014-01-05,.5", None, None, None, "bad_amount"),
+    ("sku,2014-01-05,\u00a07.5\u2003", "sku", dt.date(2014, 1, 5), Decimal("7.5"), None),
+    ("sku,0000-01-01,1", None, None, None, "bad_date"),
 ]
 
 

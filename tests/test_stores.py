@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
+from salescast.operators.quality import forecast_versions
 from salescast.plans import runs
 from salescast.sources.tables import read_table
 from salescast.stores.versioned import VersionedStore
@@ -50,3 +54,41 @@ def test_forecast_sink_repeats_to_the_same_values(spark, small_dir, scratch_dir)
     for r in untouched:
         if (r["sku"], r["fc_date"]) not in fresh_keys:
             assert kept[(r["sku"], r["fc_date"])] == r
+
+
+def test_committed_tables_are_found_without_a_success_file(spark, scratch_dir):
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    version = store.next_version()
+    store.write(version, "things", spark.range(3).toDF("id"))
+    store.write(version, "work", spark.range(3).toDF("id"))
+    os.remove(f"{scratch_dir}/store/v={version}/things/_SUCCESS")
+    store.commit(version)
+    store.discard(version, "work")
+    assert store.append_table("things").count() == 3
+    assert store.append_table("work") is None
+
+
+def test_saved_intercept_gives_the_forecasts_of_the_run(spark, scratch_dir):
+    store = runs.open_store(spark, f"{scratch_dir}/store")
+    days = [("a", dt.date(2014, 3, d), 2, 100.0 * d) for d in range(1, 4)]
+    daily = spark.createDataFrame(days, "sku string, day date, volume bigint, sale double")
+    horizon = (dt.date(2014, 3, 1), dt.date(2014, 3, 4))
+    run = runs.training_run(store, daily, horizon=horizon, fit_intercept=True)
+    expected = sorted((r["fc_date"], r["volume"], r["sale"]) for r in run.forecasts.collect())
+    assert expected[1][2] == 200
+    again = runs.sink_forecasts(store, horizon)
+    assert sorted((r["fc_date"], r["volume"], r["sale"]) for r in again.collect()) == expected
+
+
+def test_forecast_history_by_hand(spark, scratch_dir):
+    at = [dt.datetime(2015, 1, d) for d in (1, 2, 3)]
+    day = dt.date(2015, 2, 1)
+    rows = [(3, "a", day, 9, 90, at[1]), (1, "a", day, 5, 50, at[0]), (2, "a", day, 7, 40, at[1]), (1, "a", day, 5, 50, at[0])]
+    schema = "write_id bigint, sku string, fc_date date, volume bigint, sale bigint, written_at timestamp_ntz"
+    store = runs.open_store(spark, f"{scratch_dir}/store")
+    runs.record_forecast_writes(store, spark.createDataFrame(rows, schema))
+    history = runs.record_forecast_writes(store, spark.createDataFrame([*rows, (4, "a", day, 9, 90, at[2])], schema))
+    found = forecast_versions(history).orderBy("version").collect()
+    assert [(r["write_id"], r["volume_change"], r["sale_change"], r["is_current"]) for r in found] == [
+        (1, None, None, False), (2, 2, -10, False), (3, 2, 50, False), (4, 0, 0, True)
+    ]
