@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +33,22 @@ class Items:
     vocabulary: np.ndarray
     width: int
 
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, int]:
+        """First vocabulary position in each slot, and the most words that share one."""
+        slot = self._slot(self.vocabulary)
+        first = np.full(1 << SLOT_BITS, -1, np.int32)
+        first[slot[::-1]] = np.arange(len(slot))[::-1]
+        return first, int(np.bincount(slot).max(initial=0))
+
     def positions(self, hashes: np.ndarray) -> np.ndarray:
         """Vocabulary position of each word hash, -1 for words that no item has."""
-        slot = self._slot(self.vocabulary)
-        slots = np.full(1 << SLOT_BITS, -1, np.int32)
-        slots[slot[::-1]] = np.arange(len(slot))[::-1]
+        slots, most = self._slots
         # The vocabulary is sorted, so words that share a slot follow each other from the slot's first.
         first = slots[self._slot(hashes)]
         out = np.where((first >= 0) & (self.vocabulary[first] == hashes), first, -1)
-        for step in range(1, int(np.bincount(slot).max(initial=0))):
-            later = np.minimum(first + step, len(slot) - 1)
+        for step in range(1, most):
+            later = np.minimum(first + step, len(self.vocabulary) - 1)
             out = np.where((first >= 0) & (self.vocabulary[later] == hashes), later, out)
         return out
 
@@ -88,7 +95,7 @@ def _sum_runs(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _add_up(parts: DataFrame) -> np.ndarray | None:
-    """Sum of equally long vectors, one per partition, in rounds of `FAN_IN` so that no task or driver gets all."""
+    """Sum of equally long vectors, one per partition, in rounds of `FAN_IN`; the driver gets one vector."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -100,11 +107,11 @@ def _add_up(parts: DataFrame) -> np.ndarray | None:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
     n = parts.rdd.getNumPartitions()
-    while n > FAN_IN:
+    while n > 1:
         n = -(-n // FAN_IN)
         parts = parts.repartition(n).mapInArrow(add, "sums binary")
-    rows = parts.collect()
-    return np.sum([np.frombuffer(r["sums"]) for r in rows], axis=0) if rows else None
+    row = parts.first()
+    return np.frombuffer(row["sums"]) if row else None
 
 
 def latent_space(docs: DataFrame, items: Items, rank: int = 32, seed: int = 7) -> np.ndarray:
@@ -148,16 +155,44 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
 
 
-def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
-    """Length of the longest common subsequence of two word lists, one addition of long integers per word."""
-    places: dict[int, int] = {}
-    for i, word in enumerate(item.tolist()):
-        places[word] = places.get(word, 0) | 1 << i
-    free = full = (1 << len(item)) - 1
-    for word in text.tolist():
-        taken = free & places.get(word, 0)
-        free = (free + taken | free - taken) & full
-    return len(item) - free.bit_count()
+class Subsequences:
+    """Longest common subsequences of items with stretches of text, for many pairs at a time.
+
+    An item's words are the bits of a long integer, held in limbs. Each word of text costs one addition, which
+    all pairs do together.
+    """
+
+    LIMB = 62
+
+    def __init__(self, items: list[np.ndarray], n_words: int):
+        self.lengths = np.array([len(words) for words in items])
+        self.stride = n_words + 1
+        bit = np.concatenate([np.arange(n) for n in self.lengths])
+        item = np.repeat(np.arange(len(items)), self.lengths)
+        self.keys, key = np.unique(item * self.stride + np.concatenate(items) + 1, return_inverse=True)
+        limbs = -(-int(self.lengths.max()) // self.LIMB)
+        self.matches = np.zeros((limbs, len(self.keys) + 1), np.uint64)
+        self.full = np.zeros((limbs, len(items)), np.uint64)
+        value = np.uint64(1) << (bit % self.LIMB).astype(np.uint64)
+        np.bitwise_or.at(self.matches, (bit // self.LIMB, key), value)
+        np.bitwise_or.at(self.full, (bit // self.LIMB, item), value)
+
+    def common(self, item: np.ndarray, text: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Length of the longest common subsequence of each `item` with `text[low:high]`; -1 is a word no item has."""
+        full = self.full[:, item]
+        free = full.copy()
+        for step in range(int((high - low).max(initial=0))):
+            place = np.minimum(low + step, len(text) - 1)
+            wanted = item * self.stride + text[place] + 1
+            key = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            key = np.where((low + step < high) & (self.keys[key] == wanted), key, len(self.keys))
+            carry = np.uint64(0)
+            for limb, matches in enumerate(self.matches):
+                taken = free[limb] & matches[key]
+                total = free[limb] + taken + carry
+                carry = total >> np.uint64(self.LIMB)
+                free[limb] = (total | (free[limb] - taken)) & full[limb]
+        return self.lengths[item] - np.bitwise_count(free).sum(axis=0, dtype=np.int64)
 
 
 def _has_run(text: np.ndarray, run: np.ndarray) -> bool:
@@ -173,10 +208,8 @@ def _search(docs: DataFrame, items: Items, latent: np.ndarray, least_cosine: flo
         targets = _unit(latent[np.concatenate(windows)].sum(axis=1)).T.copy()
         target_item = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
         target_at = np.concatenate([np.arange(len(w)) for w in windows])
-        lengths = np.array([len(w) for w in items.words])
-        has = np.zeros((len(windows), size + 1), bool)
-        for i, words in enumerate(items.words):
-            has[i, words] = True
+        checks = Subsequences(items.words, size)
+        lengths = checks.lengths
         for batch in batches:
             for first_row, data, offsets in texts_of(batch.column(1)):
                 word, passage, owner, first = _passages(items, data, offsets)
@@ -187,7 +220,7 @@ def _search(docs: DataFrame, items: Items, latent: np.ndarray, least_cosine: flo
                 starts = np.searchsorted(passage, ids)
                 vectors, pairs = _unit(sums), []
                 for at in range(0, len(ids), 2048):
-                    row, column = np.nonzero(vectors[at : at + 2048] @ targets >= least_cosine)
+                    row, column = np.divmod(np.flatnonzero(vectors[at : at + 2048] @ targets >= least_cosine), targets.shape[1])
                     pairs.append((starts[row + at], column))
                 if not pairs:
                     continue
@@ -198,18 +231,13 @@ def _search(docs: DataFrame, items: Items, latent: np.ndarray, least_cosine: flo
                 low = np.maximum(first[text], at - target_at[column] - slack)
                 high = np.minimum(first[text + 1], at - target_at[column] + lengths[item] + slack)
                 spots = np.unique(np.column_stack([text, item, low, high]), axis=0)
-                in_item = np.zeros(len(spots), np.int64)
-                for step in range(int((spots[:, 3] - spots[:, 2]).max(initial=0))):
-                    place = spots[:, 2] + step
-                    inside = place < spots[:, 3]
-                    in_item += inside & has[spots[:, 1], word[np.where(inside, place, 0)]]
+                share = checks.common(spots[:, 1], word, spots[:, 2], spots[:, 3]) / lengths[spots[:, 1]]
                 found: dict[tuple[int, int], tuple[float, bool]] = {}
-                for text_id, i, start, end in spots[in_item >= with_answer * lengths[spots[:, 1]]].tolist():
-                    share = common_subsequence(items.words[i], word[start:end]) / len(items.words[i])
-                    if share >= with_answer:
-                        answer = _has_run(word[start:end], items.words[i][-answer_words:])
-                        if answer or share >= similarity:
-                            found[text_id, i] = max(found.get((text_id, i), (0.0, False)), (share, answer))
+                near = np.flatnonzero(share >= with_answer)
+                for (text_id, i, start, end), part in zip(spots[near].tolist(), share[near].tolist()):
+                    answer = _has_run(word[start:end], items.words[i][-answer_words:])
+                    if answer or part >= similarity:
+                        found[text_id, i] = max(found.get((text_id, i), (0.0, False)), (part, answer))
                 if found:
                     rows = pa.array([first_row + t for t, _ in found])
                     columns = [batch.column(0).take(rows), pa.array([i for _, i in found], pa.int32())]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,8 @@ _KIND = np.full(256, SYMBOL, np.uint8)
 _KIND[[9, 10, 11, 12, 13, 32]] = SPACE
 _KIND[48:58] = _KIND[65:91] = _KIND[97:123] = WORD
 _KIND[128:] = WORD
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += np.uint64(32)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -30,13 +31,25 @@ class Tokens(NamedTuple):
     end: np.ndarray
 
 
+RUN_BYTES = 1 << 20
+
+
 def _powers(base: int, n: int) -> np.ndarray:
+    return _usual_powers(base)[:n] if n <= RUN_BYTES + 1 else _new_powers(base, n)
+
+
+def _new_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def texts_of(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+@lru_cache
+def _usual_powers(base: int) -> np.ndarray:
+    return _new_powers(base, RUN_BYTES + 1)
+
+
+def texts_of(column: pa.Array, max_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a binary Arrow column into runs of whole texts: `first row, bytes, text offsets`.
 
     A run holds at most `max_bytes` unless one text alone is longer, which bounds the working memory of
@@ -63,7 +76,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     solid = kinds[start] != SPACE if len(start) else np.zeros(0, bool)
     start, end = start[solid], end[solid]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data].astype(np.uint64) * _powers(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
+    np.cumsum(_LOWER[data] * _powers(_BASE, len(data)), dtype=np.uint64, out=sums[1:])
     hashes = (sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start]
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)

@@ -115,9 +115,24 @@ def test_leaks_are_found_and_clean_text_is_left(spark):
     assert decontaminate.leaks(docs.limit(0), bench).count() == 0 == decontaminate.leaks(docs, bench.limit(0)).count()
 
 
-def test_common_subsequence():
-    left, right = np.array([1, 2, 3, 4, 5, 2]), np.array([9, 2, 4, 3, 5, 7, 2])
-    assert decontaminate.common_subsequence(left, right) == 4
+def _common(left, right):
+    row = [0] * (len(right) + 1)
+    for x in left:
+        new = [0]
+        for j, y in enumerate(right):
+            new.append(row[j] + 1 if x == y else max(row[j + 1], new[-1]))
+        row = new
+    return row[-1]
+
+
+def test_common_subsequences_of_many_pairs():
+    random = np.random.default_rng(1)
+    items = [random.integers(0, 12, n) for n in (1, 7, 61, 62, 63, 124, 130, 200)]
+    text = random.integers(-1, 12, 600)
+    item, low = random.integers(0, len(items), 200), random.integers(0, 600, 200)
+    high = np.minimum(600, low + random.integers(0, 250, 200))
+    expected = [_common(items[i].tolist(), text[a:b].tolist()) for i, a, b in zip(item, low, high)]
+    assert decontaminate.Subsequences(items, 12).common(item, text, low, high).tolist() == expected
 
 
 def test_quality_model_on_held_out_text(spark):
