@@ -284,6 +284,18 @@ def forecast_job(
     return training_run(store, series.daily_rollup(transactions), catalog, params, horizon)
 
 
+def forecast_folder(
+    store: VersionedStore,
+    folder: str,
+    catalog: DataFrame,
+    params: TrainParams = DEFAULT_PARAMS,
+    horizon: tuple[dt.date, dt.date] = DEFAULT_HORIZON,
+) -> RunOutput:
+    """The whole job from a folder of headerless CSV files: load their lines, train, forecast and store."""
+    loaded = load_feed(store, feed_ops.read_feed_text(store.spark, folder))
+    return forecast_job(store, _feed_transactions(loaded), catalog, params, horizon)
+
+
 def sink_forecasts(store: VersionedStore, horizon: tuple[dt.date, dt.date] = SINK_HORIZON) -> DataFrame:
     """Score the current saved models over `horizon` and upsert the forecast store.
 

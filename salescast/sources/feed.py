@@ -20,17 +20,18 @@ LINE_KEY = ["file_name", "line_no"]
 def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw headerless CSV files under `path` as feed rows: line_id, file_name, line_no, raw, arrived_at.
 
+    Files in subfolders are read too. Lines end at a line feed, a carriage return or both.
     Files are read in splits, so their size does not matter. Lines are counted
     per split; a line's 1-based number is its place in its split plus the lines
     of the file's earlier splits. line_id is unique within one reading, and
     arrived_at is the file's modification time. A trailing line break adds no
-    empty last line; a carriage return at a line's end is removed.
+    empty last line.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("raw"),
+        F.col("value").alias("raw"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
     )
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)

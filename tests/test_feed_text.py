@@ -50,6 +50,15 @@ def test_line_numbers_hold_across_splits_and_last_empty_lines_stay(spark, scratc
     assert got == dict(enumerate(lines, 1))
 
 
+def test_subfolders_and_all_line_ends_are_read(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(os.path.join(folder, "year=2014", "05"))
+    with open(os.path.join(folder, "year=2014", "05", "feed.csv"), "w", newline="") as f:
+        f.write("a\rb\r\nc\n\nd\n\n")
+    got = read_feed_text(spark, folder).orderBy("line_no").collect()
+    assert [(r["line_no"], r["raw"]) for r in got] == [(1, "a"), (2, "b"), (3, "c"), (4, ""), (5, "d"), (6, "")]
+
+
 def test_csv_folder_to_stored_forecasts(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "incoming")
     os.makedirs(folder)
@@ -57,10 +66,9 @@ def test_csv_folder_to_stored_forecasts(spark, scratch_dir):
     with open(os.path.join(folder, "feed.csv"), "w") as f:
         f.write("".join(f"aaa,2014-01-{d:02d},{d * 10}\n" for d in range(1, 29)) + "aaa,never,1\n")
     store = runs.open_store(spark, f"{scratch_dir}/store")
-    loaded = runs.load_feed(store, read_feed_text(spark, folder)).selectExpr("sku", "sale_date AS day", "amount")
     catalog = spark.createDataFrame([("aaa",), ("bbb",)], "sku string")
     horizon = (dt.date(2014, 2, 1), dt.date(2014, 2, 11))
-    run = runs.forecast_job(store, loaded, catalog, horizon=horizon)
+    run = runs.forecast_folder(store, folder, catalog, horizon=horizon)
     sales = [r["sale"] for r in run.forecasts.orderBy("fc_date").collect()]
     assert len(sales) == 10 and sales == sorted(sales) and sales[0] < 0
     assert {r["sku"]: r["status"] for r in run.status.collect()} == {"aaa": "ok", "bbb": "no_history"}
