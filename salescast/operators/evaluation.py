@@ -74,16 +74,13 @@ def holdout(daily: DataFrame, cutoff: dt.date, params: TrainParams) -> DataFrame
     train = daily.where(F.col("day") < c)
     test = daily.where(F.col("day") >= c)
     wide = training.train_wide(training.feature_moments(train), params)
-    both = _two_errors(wide, test, ["sku"])
-    return both.join(wide.select("sku", F.col("n").alias("n_train")), "sku").select(
-        "sku", "target", "n_train", "n_test", "mse", "mse_mean"
-    )
+    return _two_errors(wide, test, ["sku"]).select("sku", "target", "n_train", "n_test", "mse", "mse_mean")
 
 
 def _two_errors(wide: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Centred and levelled test error in one aggregation: keys, target, n_test, mse, mse_mean."""
+    """Centred and levelled test error in one aggregation: keys, n_train, target, n_test, mse, mse_mean."""
     joined = rows.select(*keys, "day", "volume", "sale").join(
-        wide.select(*keys, "mean", "std", *_MODEL_PARTS), keys
+        wide.select(*keys, F.col("n").alias("n_train"), "mean", "std", *_MODEL_PARTS), keys
     )
     z = training.standardise(
         features(F.col("day")),
@@ -101,9 +98,9 @@ def _two_errors(wide: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
             for t in TARGETS
         ]
     )
-    long = joined.select(*keys, F.inline(per_target))
+    long = joined.select(*keys, "n_train", F.inline(per_target))
     err = F.col("label") - F.col("pred")
-    return long.groupBy(*keys, "target").agg(
+    return long.groupBy(*keys, "n_train", "target").agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.pow(err, 2)).alias("mse"),
         F.avg(F.pow(err - F.col("level"), 2)).alias("mse_mean"),
@@ -128,8 +125,8 @@ def rolling_holdout(
         (F.col("day") >= F.col("cutoff")) & (F.col("day") < F.date_add("cutoff", test_days))
     )
     wide = training.train_wide(training.feature_moments(train, keys), params, keys)
-    errs = errors(wide, test, fit_intercept=False, keys=keys)
-    return errs.join(wide.select(*keys, F.col("n").alias("n_train")), keys).select(
+    models = wide.withColumnRenamed("n", "n_train")
+    return errors(models, test, fit_intercept=False, keys=keys, model_keys=["n_train"]).select(
         "cutoff", "sku", "target", "n_train", F.col("n").alias("n_test"), "mse"
     )
 

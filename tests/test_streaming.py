@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal as D
+from pathlib import Path
 
+import pytest
 from compare import diff_rows
 from salescast.operators.series import daily_rollup
 from salescast.sources import feed as feed_ops
 from salescast.sources.tables import schema_of
 from salescast.sources.txn import txn_daily
-from salescast.streaming.feed import FeedStreamSinks, read_feed_stream, start_feed_stream
+from salescast.streaming.feed import OUTPUTS, FeedStreamSinks, read_feed_stream, start_feed_stream
 from salescast.streaming.txn import TxnStreamSinks, read_txn_stream, start_txn_stream
 
 T0 = dt.datetime(2014, 3, 1, 8, 0)
@@ -48,8 +50,8 @@ SLICES = [
 ]
 
 
-def _run_feed(spark, base):
-    sinks = FeedStreamSinks(f"{base}/out")
+def _run_feed(spark, base, outputs=OUTPUTS):
+    sinks = FeedStreamSinks(f"{base}/out", outputs)
     landing = f"{base}/landing"
     schema = schema_of("feed_lines")
     for rows in SLICES:
@@ -93,6 +95,19 @@ def test_feed_stream_matches_batch_rules(spark, scratch_dir):
     }
 
 
+def test_feed_stream_writes_only_wanted_outputs(spark, scratch_dir):
+    sinks, feed = _run_feed(spark, scratch_dir, ("daily",))
+    daily = daily_rollup(feed_ops.feed_transactions(feed)).select("sku", "day", "volume", "sale")
+    assert not diff_rows(sinks.daily(spark).collect(), daily.collect())
+    assert sorted(p.name for p in Path(scratch_dir, "out").iterdir()) == ["daily_deltas", "delivered_lines"]
+    with pytest.raises(ValueError, match="not kept"):
+        sinks.reject_counts(spark)
+    with pytest.raises(ValueError, match="accepted"):
+        start_feed_stream(feed, sinks, f"{scratch_dir}/other", on_accepted=lambda rows, batch_id: None)
+    with pytest.raises(ValueError, match="unknown"):
+        FeedStreamSinks("unused", ("dialy",))
+
+
 def test_feed_stream_replay_adds_nothing(spark, scratch_dir):
     sinks, _ = _run_feed(spark, scratch_dir)
     before = sorted(sinks.daily(spark).collect())
