@@ -3,7 +3,7 @@
 Equal vectors are one node of the graph. The graph starts from leaves of random projection trees, inside which all
 vectors are compared, and improves by joining each node with the neighbours of its neighbours. A query walks the
 same way from its own node: it keeps a pool of the best nodes seen and expands the best ones not yet expanded.
-Vectors stay in cells; what travels is which nodes a walk wants scored.
+Each node holds its neighbours' vectors, rounded to bytes, so a walk is scored where it expands a node.
 """
 
 from __future__ import annotations
@@ -97,50 +97,45 @@ def _compare_leaf(rows: pa.Table, size: int) -> pa.Table:
     return pa.table({"node": pa.array(nodes), "pool": pool})
 
 
-def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split each walk's wanted nodes by the cell that holds them."""
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector as one scale and a signed byte per component: a quarter of its size, and near enough to steer by."""
     for batch in batches:
-        wanted = batch.column(2)
-        row = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-        node = wanted.flatten().to_numpy()
-        order = np.lexsort((node, row, node // CELL))
-        row, node = row[order], node[order]
-        if not len(node):
-            continue
-        first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (node[1:] // CELL != node[:-1] // CELL)])
-        kept = batch.select([0, 1]).take(pa.array(row[first]))
-        lists = _lists(np.diff(np.r_[first, len(node)]), pa.array(node))
-        columns = [pa.array(node[first] // CELL), kept.column(0), kept.column(1), lists]
-        yield pa.RecordBatch.from_arrays(columns, ["cell", "walk", "vector", "wanted"])
-
-
-def _score(asks: pa.Table, cell: pa.Table) -> pa.Table:
-    """Distances of the wanted nodes of one cell."""
-    if not asks.num_rows or not cell.num_rows:
-        return pa.table({"walk": pa.array([], pa.int64()), "found": pa.array([], pa.list_(_entries(np.empty(0), np.empty(0)).type))})
-    nodes = cell["node"].to_numpy()
-    order = np.argsort(nodes)
-    points, nodes, walks = _matrix(cell["vector"])[order], nodes[order], _matrix(asks["vector"])
-    wanted = asks["wanted"].combine_chunks()
-    lengths, node = wanted.value_lengths().to_numpy(), wanted.flatten().to_numpy()
-    row, place, distance = np.repeat(np.arange(len(lengths)), lengths), np.searchsorted(nodes, node), np.empty(len(node), np.float32)
-    for at in range(0, len(node), 65536):
-        part = slice(at, at + 65536)
-        distance[part] = -np.einsum("ij,ij->i", walks[row[part]], points[place[part]])
-    return pa.table({"walk": asks["walk"].combine_chunks(), "found": _lists(lengths, _entries(distance, node))})
-
-
-def step(walks: DataFrame, graph: DataFrame, nodes: DataFrame, expand: int, pool: int) -> DataFrame:
-    """Move every walk on: score the neighbours of its `expand` nearest nodes not yet expanded, keep the best `pool`."""
+        points = _matrix(batch.column(1))
+        scale = np.maximum(np.abs(points).max(axis=1, keepdims=True) / 127, np.finfo(np.float32).tiny).astype(np.float32)
+        packed = np.hstack([scale.view(np.uint8), np.rint(points / scale).astype(np.int8).view(np.uint8)])
+        fixed = pa.binary(packed.shape[1])
+        code = pa.FixedSizeBinaryArray.from_buffers(fixed, len(packed), [None, pa.py_buffer(packed.tobytes())])
+        yield pa.RecordBatch.from_arrays([batch.column(0), code.cast(pa.binary())], ["node", "code"])
+
+
+def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distances from each walk to the neighbours beside it, of those that its pool has room for."""
+    for batch in batches:
+        for at in range(0, len(batch), 1024):
+            walk, vector, bound, near = batch.slice(at, 1024).columns
+            row = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
+            node, code = near.flatten().flatten()
+            ends = np.frombuffer(code.buffers()[1], np.int32)[code.offset : code.offset + len(code) + 1]
+            packed = np.frombuffer(code.buffers()[2], np.uint8)[ends[0] : ends[-1]].reshape(len(code), -1)
+            scale = packed[:, :4].copy().view(np.float32).ravel()
+            points = packed[:, 4:].view(np.int8).astype(np.float32)
+            distance = -np.einsum("ij,ij->i", _matrix(vector)[row], points) * scale
+            wanted = distance <= bound.to_numpy()[row]
+            entries = _entries(distance[wanted], node.to_numpy()[wanted])
+            found = _lists(np.bincount(row[wanted], minlength=len(near)), entries)
+            yield pa.RecordBatch.from_arrays([walk, found], ["walk", "found"])
+
+
+def step(walks: DataFrame, graph: DataFrame, expand: int, pool: int) -> DataFrame:
+    """Move every walk on: score the neighbours of its `expand` nearest nodes not yet expanded, keep the best `pool`.
+
+    A walk sends one row to each node that it expands, whatever the size of the graph.
+    """
     next_ = F.slice(F.transform(F.filter("pool", lambda e: ~e["done"]), lambda e: e["node"]), 1, expand)
     asking = walks.select("walk", "vector", "pool", next_.alias("next"))
-    reached = asking.select("walk", F.explode("next").alias("node")).join(graph, "node")
-    reached = reached.groupBy("walk").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    known = F.transform("pool", lambda e: e["node"])
-    fresh = asking.join(reached, "walk").select("walk", "vector", F.array_except("near", known).alias("wanted"))
-    asks = fresh.mapInArrow(_by_cell, "cell long, walk long, vector array<float>, wanted array<bigint>")
-    cells = nodes.select(F.floor(F.col("node") / CELL).alias("cell"), "node", "vector")
-    scored = asks.groupBy("cell").cogroup(cells.groupBy("cell")).applyInArrow(_score, f"walk long, found array<{ENTRY}>")
+    last = F.when(F.size("pool") >= pool, F.element_at("pool", -1)["distance"]).otherwise(F.lit(float("inf")).cast("float"))
+    asks = asking.select("walk", "vector", last.alias("bound"), F.explode("next").alias("node")).join(graph, "node")
+    scored = asks.select("walk", "vector", "bound", "near").mapInArrow(_score, f"walk long, found array<{ENTRY}>")
     found = scored.groupBy("walk").agg(F.flatten(F.collect_list("found")).alias("found"))
     expanded = F.transform("pool", lambda e: F.struct(
         e["distance"].alias("distance"), e["node"].alias("node"), (e["done"] | F.array_contains("next", e["node"])).alias("done")
@@ -150,14 +145,15 @@ def step(walks: DataFrame, graph: DataFrame, nodes: DataFrame, expand: int, pool
     return _merged(both, pool)
 
 
-def links(walks: DataFrame, size: int) -> DataFrame:
-    """`node, near`: the nearest nodes of each node and up to `size` of those that have it among theirs."""
+def links(walks: DataFrame, codes: DataFrame, size: int) -> DataFrame:
+    """`node, near`: the nearest nodes of each node and up to `size` of those that have it among theirs, with their codes."""
     edges = walks.select("walk", F.explode(F.slice("pool", 1, size)).alias("e")).select("walk", "e.node", "e.distance")
     edges = edges.where("walk <> node")
     nearest_first = Window.partitionBy("node").orderBy("distance", "walk")
     back = edges.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= size)
     both = edges.select(F.col("walk").alias("node"), F.col("node").alias("to")).union(back.select("node", F.col("walk").alias("to")))
-    return both.groupBy("node").agg(F.collect_set("to").alias("near"))
+    coded = both.distinct().join(codes.withColumnRenamed("node", "to"), "to")
+    return coded.groupBy("node").agg(F.collect_list(F.struct("to", "code")).alias("near"))
 
 
 def nearest(
@@ -182,6 +178,7 @@ def nearest(
     numbers = scratch.write(numbered(firsts.drop("vector"), "all", "first_id", "node").select("a", "b", "node"))
     exact = scratch.write(firsts.join(numbers, ["a", "b"]).select("node", F.col("vector").alias("exact"), "a", "b"))
     nodes = scratch.write(exact.select("node", F.col("exact").cast("array<float>").alias("vector")))
+    codes = scratch.write(nodes.mapInArrow(_encode, "node long, code binary"))
     n = nodes.count()
 
     leaves = tree_leaves(nodes, n, trees, seed)
@@ -191,8 +188,8 @@ def nearest(
     started = entries.groupBy("node").agg(F.flatten(F.collect_list("pool")).alias("pool"))
     walks = scratch.write(_merged(nodes.join(started, "node").withColumnRenamed("node", "walk"), degree + 1))
     for _ in range(rounds):
-        walks = scratch.write(step(walks, scratch.write(links(walks, degree)), nodes, expand=6, pool=degree + 1))
-    graph = scratch.write(links(walks, degree))
+        walks = scratch.write(step(walks, scratch.write(links(walks, codes, degree)), expand=6, pool=degree + 1))
+    graph = scratch.write(links(walks, codes, degree))
 
     asked = rows.where(queries).select(F.col("vec_id").alias("query_id"), *same).join(numbers, ["a", "b"])
     asked = scratch.write(asked.select("query_id", "node"))
@@ -200,11 +197,11 @@ def nearest(
     search = walks.join(asked.select(F.col("node").alias("walk")).distinct(), "walk").withColumn("pool", fresh)
     search = scratch.write(search)
     while search.where(F.exists("pool", lambda e: ~e["done"])).limit(1).count():
-        before, search = search, scratch.write(step(search, graph, nodes, expand, pool))
+        before, search = search, scratch.write(step(search, graph, expand, pool))
         scratch.drop(before)
 
-    # A few nodes more than asked for, as the search rounds to single precision.
-    near = search.select("walk", F.explode(F.slice("pool", 1, k + 5)).alias("e")).select("walk", F.col("e.node").alias("node"))
+    # More nodes than asked for are compared exactly, as the search steers by rounded vectors.
+    near = search.select("walk", F.explode(F.slice("pool", 1, 3 * k + 5)).alias("e")).select("walk", F.col("e.node").alias("node"))
     pairs = near.join(exact.select(F.col("node").alias("walk"), F.col("exact").alias("query")), "walk").join(exact, "node")
     scored = scratch.write(pairs.select("walk", "a", "b", _product(F.col("query"), F.col("exact")).alias("score")))
     found = asked.withColumnRenamed("node", "walk").join(scored, "walk").join(members.select("a", "b", "vec_id"), ["a", "b"])
