@@ -1,9 +1,8 @@
-"""Find documents that contain benchmark items, word for word or paraphrased, by latent semantic retrieval.
+"""Find documents that contain benchmark items, word for word or paraphrased.
 
-Texts are cut into short passages. A randomised SVD of the passages' TF-IDF matrix, over the words that occur
-in the benchmark, gives a latent space in which every passage of every document is compared with every
-passage position of the items by cosine. What comes near enough is checked on the words themselves: the
-longest common subsequence with the whole item, and whether the item's answer is there.
+A document holds an item if a stretch of it has enough of the item's words in the item's order. Every such stretch
+is found: an item that may lose k words keeps all but k of any words picked from it, so only places where enough of
+its rarest words meet, or its whole answer stands, are compared with it by their longest common subsequence.
 """
 
 from __future__ import annotations
@@ -21,17 +20,18 @@ from salescast.llm.scratch import table
 from salescast.llm.words import WORD, texts_of, tokens
 
 SLOT_BITS = 20
-FAN_IN = 32
+#: Rare words of an item that must meet where it is looked for. Results are the same for any number.
+MEETING = 4
+SPOTS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items of one passage width: ids, words as vocabulary positions, and a hash table of the vocabulary."""
+    """Benchmark items: ids, words as vocabulary positions, and a hash table of the vocabulary."""
 
     ids: list
     words: list[np.ndarray]
     vocabulary: np.ndarray
-    width: int
 
     @cached_property
     def _slots(self) -> tuple[np.ndarray, int]:
@@ -57,11 +57,6 @@ class Items:
         return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def passage_width(n_words: int, most: int = 8) -> int:
-    """Widest passage, a power of two, of which an item of `n_words` holds a whole one wherever the cuts fall."""
-    return min(most, 1 << ((n_words + 1) // 2).bit_length() - 1)
-
-
 def item_words(benchmark: DataFrame, least_words: int) -> list[tuple[object, np.ndarray]]:
     """Each item's id and word hashes; items of under `least_words` words are left out."""
     rows = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary")).distinct().collect()
@@ -74,87 +69,6 @@ def item_words(benchmark: DataFrame, least_words: int) -> list[tuple[object, np.
     return out
 
 
-def _passages(items: Items, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a run of texts: vocabulary position, passage and text of each, and the first word of each text."""
-    found = tokens(data, offsets)
-    words = found.kind == WORD
-    owner = found.text[words]
-    counts = np.bincount(owner, minlength=len(offsets) - 1)
-    first = np.r_[0, np.cumsum(counts)]
-    first_passage = np.r_[0, np.cumsum(-(-counts // items.width))]
-    passage = first_passage[owner] + (np.arange(len(owner)) - first[owner]) // items.width
-    return items.positions(found.hash[words]), passage, owner, first
-
-
-def _sum_runs(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of the sorted `keys` and the sums of the rows of `values` that share them."""
-    if not len(keys):
-        return keys, values
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(values, starts, axis=0)
-
-
-def _add_up(parts: DataFrame) -> np.ndarray | None:
-    """Sum of equally long vectors, one per partition, in rounds of `FAN_IN`; the driver gets one vector."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for value in batch.column(0):
-                vector = np.frombuffer(value.as_py(), np.float64)
-                total = vector.copy() if total is None else total + vector
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
-
-    n = parts.rdd.getNumPartitions()
-    while n > 1:
-        n = -(-n // FAN_IN)
-        parts = parts.repartition(n).mapInArrow(add, "sums binary")
-    row = parts.first()
-    return np.frombuffer(row["sums"]) if row else None
-
-
-def latent_space(docs: DataFrame, items: Items, rank: int = 32, seed: int = 7) -> np.ndarray:
-    """Latent vectors, times inverse document frequency, of the vocabulary: one row per word.
-
-    One pass over all passages sums `T' T R` for the count matrix T and a random R. Scaled by the inverse
-    frequencies W, known after the pass, that is the sketch `(W T' T W)(W^-1 R)` of the TF-IDF matrix, from which
-    the Nystrom formula gives its leading singular vectors and values.
-    """
-    size = len(items.vocabulary)
-    random = np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch, counts = np.zeros((size, rank)), np.zeros(size + 1)
-        for batch in batches:
-            for _, data, offsets in texts_of(batch.column(0)):
-                word, passage, _, _ = _passages(items, data, offsets)
-                counts[size] += passage[-1] + 1 if len(passage) else 0
-                known = word >= 0
-                word, passage = word[known], passage[known]
-                counts[:size] += np.bincount(word, minlength=size)
-                with_sum, sums = _sum_runs(random[word], passage)
-                order = np.argsort(word, kind="stable")
-                rows, added = _sum_runs(sums[np.searchsorted(with_sum, passage[order])], word[order])
-                sketch[rows] += added
-        yield pa.RecordBatch.from_arrays([pa.array([np.r_[sketch.ravel(), counts].tobytes()], pa.binary())], ["sums"])
-
-    total = _add_up(docs.select(F.col("text").cast("binary")).mapInArrow(per_partition, "sums binary"))
-    if total is None or not total[-1]:
-        return np.zeros((size, rank), np.float32)
-    sketch, counts, n = total[: size * rank].reshape(size, rank), total[size * rank : -1], total[-1]
-    inverse = np.log((n + 1) / (counts + 1)) + 1
-    core = random.T @ sketch
-    core = (core + core.T) / 2 + 1e-6 * (np.trace(core) + 1) * np.eye(rank)
-    half = np.linalg.solve(np.linalg.cholesky(core), (inverse[:, None] * sketch).T).T
-    vectors, values, _ = np.linalg.svd(half, full_matrices=False)
-    return (vectors / np.maximum(values, 1e-9 * values[0] + 1e-30) * inverse[:, None] * n**0.5).astype(np.float32)
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
-
-
 class Subsequences:
     """Longest common subsequences of items with stretches of text, for many pairs at a time.
 
@@ -195,49 +109,128 @@ class Subsequences:
         return self.lengths[item] - np.bitwise_count(free).sum(axis=0, dtype=np.int64)
 
 
-def _has_run(text: np.ndarray, run: np.ndarray) -> bool:
-    return len(text) >= len(run) and bool((np.lib.stride_tricks.sliding_window_view(text, len(run)) == run).all(1).any())
+class Search:
+    """Finds items in runs of texts.
 
+    Texts are arrays of vocabulary positions, with -1 for words that no item has. A spot is an item with the first
+    and the last word at which a stretch that may hold it starts.
+    """
 
-def _search(docs: DataFrame, items: Items, latent: np.ndarray, least_cosine: float, similarity: float,
-            with_answer: float, answer_words: int) -> DataFrame:
-    width, size = items.width, len(items.vocabulary)
-
+    def __init__(self, items: Items, similarity: float, with_answer: float, answer_words: int):
+        self.size = len(items.vocabulary)
+        self.checks = Subsequences(items.words, self.size)
+        self.lengths = self.checks.lengths
+        self.stretch = self.lengths + 2 * (self.lengths // 4)
+        self.least = self._words_for(similarity)
+        self.least_with_answer = self._words_for(with_answer)
+        self.words = np.concatenate(items.words)
+        self.item = np.repeat(np.arange(len(items.words)), self.lengths)
+        self.end = np.cumsum(self.lengths)
+        self.answer = np.minimum(answer_words, self.lengths)
+
+    def _words_for(self, share: float) -> np.ndarray:
+        return np.maximum(1, np.ceil(share * self.lengths - 1e-9).astype(np.int64))
+
+    def _rarest(self, counts: np.ndarray, among: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """Indices in `words` of each item's `most` rarest words, chosen from the indices `among`."""
+        order = among[np.lexsort((counts[self.words[among]], self.item[among]))]
+        item = self.item[order]
+        return order[np.arange(len(order)) - np.searchsorted(item, item) < most[item]]
+
+    def _places(self, text: np.ndarray, word: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and places of `text` where a `word` of the `item` stands, sorted by both."""
+        word, item = np.divmod(np.unique(word * len(self.lengths) + item), len(self.lengths))
+        starts = np.searchsorted(word, np.arange(self.size + 1))
+        at = np.flatnonzero(text >= 0)
+        count = np.diff(starts)[text[at]]
+        at, count = at[count > 0], count[count > 0]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(at, count)
+        found = item[starts[text[at]] + step]
+        order = np.argsort(found, kind="stable")
+        return found[order], at[order]
+
+    def _alike(self, text: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Spots of all stretches that can have the `least` words of an item."""
+        spare = self.lengths - self.least
+        picked = np.minimum(self.lengths, spare + MEETING)
+        rare = self._rarest(counts, np.arange(len(self.words)), picked)
+        items, places = self._places(text, self.words[rare], self.item[rare])
+        first = np.arange(len(items))
+        last = first + (picked - spare)[items] - 1
+        first, last = first[last < len(items)], last[last < len(items)]
+        item, at, end = items[first], places[first], places[last]
+        meet = (items[last] == item) & (owner[end] == owner[at]) & (end - at < self.stretch[item])
+        item, at, end = item[meet], at[meet], end[meet]
+        return item, end - self.stretch[item] + 1, at
+
+    def _answered(self, text: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Spots of all stretches that hold the whole answer of an item."""
+        places = np.arange(len(self.words))
+        rare = self._rarest(counts, places[places >= (self.end - self.answer)[self.item]], np.ones_like(self.lengths))
+        item, at = self._places(text, self.words[rare], self.item[rare])
+        start = at - (rare - self.end + self.answer)[item]
+        end = start + self.answer[item]
+        inside = (start >= 0) & (end <= len(text))
+        item, start, end = item[inside], start[inside], end[inside]
+        whole = owner[start] == owner[end - 1]
+        for step in range(int(self.answer.max())):
+            place = np.minimum(start + step, len(text) - 1)
+            wanted = self.words[np.minimum(self.end[item] - self.answer[item] + step, len(self.words) - 1)]
+            whole &= (step >= self.answer[item]) | (text[place] == wanted)
+        item, start, end = item[whole], start[whole], end[whole]
+        return item, end - self.stretch[item], start
+
+    def _most_common(self, text: np.ndarray, owner: np.ndarray, first: np.ndarray, least: np.ndarray,
+                     spots: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict[tuple[int, int], int]:
+        """Most words in common with one stretch, for each text and item that have `least` at a spot.
+
+        All stretches that start in a range lie in one wider stretch, which bounds what they have in common with
+        the item. Ranges are halved while their bound is above the best stretch so far.
+        """
+        item, low, high = spots
+        pairs, pair = np.unique(owner[high] * len(self.lengths) + item, return_inverse=True)
+        pair_text, pair_item = np.divmod(pairs, len(self.lengths))
+        best = least[pair_item] - 1
+        low = np.maximum(low, first[pair_text[pair]])
+        todo = [(pair[at : at + SPOTS_AT_ONCE], low[at : at + SPOTS_AT_ONCE], high[at : at + SPOTS_AT_ONCE])
+                for at in range(0, len(pair), SPOTS_AT_ONCE)]
+
+        def common(pair: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            end = np.minimum(high + self.stretch[pair_item[pair]], first[pair_text[pair] + 1])
+            return self.checks.common(pair_item[pair], text, low, end)
+
+        while todo:
+            pair, low, high = todo.pop()
+            bound = common(pair, low, high)
+            pair, low, high, bound = (x[bound > best[pair]] for x in (pair, low, high, bound))
+            if not len(pair):
+                continue
+            middle = (low + high) // 2
+            np.maximum.at(best, pair, common(pair, middle, middle))
+            left, right = ((bound > best[pair]) & x for x in (low < middle, middle < high))
+            todo.append((np.r_[pair[left], pair[right]], np.r_[low[left], middle[right] + 1], np.r_[middle[left] - 1, high[right]]))
+        found = best >= least[pair_item]
+        return dict(zip(zip(pair_text[found].tolist(), pair_item[found].tolist()), best[found].tolist()))
+
+    def __call__(self, text: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[float, bool]]:
+        """Similarity, and whether the answer is there, of each text and item found; `first` is where texts start."""
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        counts = np.bincount(text[text >= 0], minlength=self.size)
+        alike = self._most_common(text, owner, first, self.least, self._alike(text, owner, counts))
+        answered = self._most_common(text, owner, first, self.least_with_answer, self._answered(text, owner, counts))
+        return {k: (max(alike.get(k, 0), answered.get(k, 0)) / int(self.lengths[k[1]]), k in answered) for k in alike | answered}
+
+
+def _search(docs: DataFrame, items: Items, similarity: float, with_answer: float, answer_words: int) -> DataFrame:
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = [np.lib.stride_tricks.sliding_window_view(w, width) for w in items.words]
-        targets = _unit(latent[np.concatenate(windows)].sum(axis=1)).T.copy()
-        target_item = np.repeat(np.arange(len(windows)), [len(w) for w in windows])
-        target_at = np.concatenate([np.arange(len(w)) for w in windows])
-        checks = Subsequences(items.words, size)
-        lengths = checks.lengths
+        search = Search(items, similarity, with_answer, answer_words)
         for batch in batches:
             for first_row, data, offsets in texts_of(batch.column(1)):
-                word, passage, owner, first = _passages(items, data, offsets)
-                known = word >= 0
-                near = np.bincount(passage[known], minlength=passage[-1] + 1 if len(passage) else 0) >= width - (width > 1)
-                wanted = known & near[passage]
-                ids, sums = _sum_runs(latent[word[wanted]], passage[wanted])
-                starts = np.searchsorted(passage, ids)
-                vectors, pairs = _unit(sums), []
-                for at in range(0, len(ids), 2048):
-                    row, column = np.divmod(np.flatnonzero(vectors[at : at + 2048] @ targets >= least_cosine), targets.shape[1])
-                    pairs.append((starts[row + at], column))
-                if not pairs:
-                    continue
-                at, column = (np.concatenate(x) for x in zip(*pairs))
-                item, text = target_item[column], owner[at]
-                # The stretch of text where the whole item would lie, with room for added words.
-                slack = lengths[item] // 4
-                low = np.maximum(first[text], at - target_at[column] - slack)
-                high = np.minimum(first[text + 1], at - target_at[column] + lengths[item] + slack)
-                spots = np.unique(np.column_stack([text, item, low, high]), axis=0)
-                share = checks.common(spots[:, 1], word, spots[:, 2], spots[:, 3]) / lengths[spots[:, 1]]
-                found: dict[tuple[int, int], tuple[float, bool]] = {}
-                near = np.flatnonzero(share >= with_answer)
-                for (text_id, i, start, end), part in zip(spots[near].tolist(), share[near].tolist()):
-                    answer = _has_run(word[start:end], items.words[i][-answer_words:])
-                    if answer or part >= similarity:
-                        found[text_id, i] = max(found.get((text_id, i), (0.0, False)), (part, answer))
+                tokenised = tokens(data, offsets)
+                words = tokenised.kind == WORD
+                first = np.r_[0, np.cumsum(np.bincount(tokenised.text[words], minlength=len(offsets) - 1))]
+                found = search(items.positions(tokenised.hash[words]), first)
                 if found:
                     rows = pa.array([first_row + t for t, _ in found])
                     columns = [batch.column(0).take(rows), pa.array([i for _, i in found], pa.int32())]
@@ -255,36 +248,29 @@ def leaks(
     similarity: float = 0.8,
     with_answer: float = 0.6,
     answer_words: int = 5,
-    least_cosine: float = 0.85,
     least_words: int = 7,
-    items_at_once: int = 1000,
 ) -> DataFrame:
     """Benchmark items found in documents: `doc_id, item_id, similarity, has_answer`, one row per pair.
 
-    `similarity` is the share of the item's words that the document has in order, near one place. A pair counts
-    from `similarity` on, or from `with_answer` on if the item's last `answer_words` words, its answer, follow
-    each other there. All documents are searched as a whole; the benchmark is taken `items_at_once` items at a
-    time, each block with its own latent space. Null texts and items of under `least_words` words, which
-    ordinary text can hold by chance, match nothing. Repeated document rows count once; a null id is kept.
+    `similarity` is the largest share of the item's words that the document has in order within a stretch half as
+    long again as the item. A pair counts from `similarity` on, or from `with_answer` on if the item's last
+    `answer_words` words, its answer, follow each other in that stretch. All such pairs are found. Null texts and
+    items of under `least_words` words, which ordinary text can hold by chance, match nothing. Repeated document
+    rows count once; a null id is kept.
     """
     spark = docs.sparkSession
     id_field = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    out = spark.createDataFrame([], f"doc_id {id_field}, item_id {item_type}, similarity double, has_answer boolean")
-    by_width: dict[int, list] = {}
-    for item_id, words in item_words(benchmark, least_words):
-        by_width.setdefault(passage_width(len(words)), []).append((item_id, words))
-    for width, group in by_width.items():
-        for at in range(0, len(group), items_at_once):
-            ids, hashes = zip(*group[at : at + items_at_once])
-            vocabulary = np.unique(np.concatenate(hashes))
-            items = Items(list(ids), [np.searchsorted(vocabulary, h) for h in hashes], vocabulary, width)
-            latent = latent_space(docs, items)
-            found = _search(docs, items, latent, least_cosine, similarity, with_answer, answer_words)
-            names = spark.createDataFrame(list(enumerate(items.ids)), f"item int, item_id {item_type}")
-            out = out.union(found.join(F.broadcast(names), "item").select(out.columns))
-    best = F.max(F.struct("similarity", "has_answer")).alias("best")
-    return out.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    found = item_words(benchmark, least_words)
+    if not found:
+        return spark.createDataFrame([], f"doc_id {id_field}, item_id {item_type}, similarity double, has_answer boolean")
+    ids, hashes = zip(*found)
+    vocabulary = np.unique(np.concatenate(hashes))
+    items = Items(list(ids), [np.searchsorted(vocabulary, h) for h in hashes], vocabulary)
+    names = spark.createDataFrame(list(enumerate(ids)), f"item int, item_id {item_type}")
+    pairs = _search(docs, items, similarity, with_answer, answer_words).join(F.broadcast(names), "item")
+    best = F.max("similarity").alias("similarity"), F.max("has_answer").alias("has_answer")
+    return pairs.groupBy("doc_id", "item_id").agg(*best)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

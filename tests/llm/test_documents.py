@@ -135,6 +135,43 @@ def test_common_subsequences_of_many_pairs():
     assert decontaminate.Subsequences(items, 12).common(item, text, low, high).tolist() == expected
 
 
+def test_items_edited_up_to_the_limits_are_found(spark):
+    random = np.random.default_rng(8)
+    items, texts = [prose(200 + i, 15 + i) for i in range(45)], []
+    for i, item in enumerate(items):
+        for share, answer in ((0.8, 0), (0.6, 5)):
+            words = item.split()
+            lost = len(words) - int(np.ceil(share * len(words) - 1e-9))
+            for at in random.choice(len(words) - answer, lost, replace=False):
+                words[at] = f"other{at}"
+            texts.append((2 * i + (answer > 0), f"{prose(300 + i, 5 + i)} {' '.join(words)} {prose(400 + i, 30)}"))
+    found = decontaminate.leaks(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    )
+    assert set(pairs(found, "doc_id", "item_id")) == {(i, i // 2) for i in range(90)}
+
+
+def test_leak_search_compares_every_stretch():
+    random = np.random.default_rng(2)
+    items = [random.integers(0, 4, n) for n in (7, 8, 10, 13, 16)]
+    texts = [random.integers(-1, 4, n) for n in (0, 3, 12, 40, 90, 90)]
+    texts += [np.insert(item, random.integers(1, len(item), len(item) // 3), -1) for item in items]
+    expected = {}
+    for t, text in enumerate(texts):
+        for i, item in enumerate(items):
+            size = len(item) + 2 * (len(item) // 4)
+            for at in range(len(text)):
+                part = text[at : at + size].tolist()
+                share = _common(item.tolist(), part) / len(item)
+                answer = share >= 0.6 and any(part[k : k + 3] == item[-3:].tolist() for k in range(len(part) - 2))
+                if answer or share >= 0.8:
+                    best = expected.get((t, i), (0, False))
+                    expected[t, i] = max(best[0], share), best[1] or answer
+    search = decontaminate.Search(decontaminate.Items([], items, np.arange(4, dtype=np.uint64)), 0.8, 0.6, 3)
+    assert len(expected) > 10
+    assert search(np.concatenate(texts), np.r_[0, np.cumsum([len(t) for t in texts])]) == expected
+
+
 def test_quality_model_on_held_out_text(spark):
     rng = np.random.default_rng(5)
     rows, labels = [], []
