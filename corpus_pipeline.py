@@ -24,9 +24,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, word for word or paraphrased."""
-    found = decontaminate.leaks(docs, table(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item, word for word or paraphrased.
+
+    They are told apart by their text, as ids can be missing.
+    """
+    digest = F.unhex(F.sha2(docs["text"].cast("binary"), 256))
+    found = decontaminate.leaks(docs.select(digest.alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias("leaking")).distinct(), digest == F.col("leaking"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

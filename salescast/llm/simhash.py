@@ -170,13 +170,15 @@ def near_duplicates(
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """`docs` without near duplicates: of each group the document with the smallest id stays, once.
 
-    Rows without an id stay, as nothing can name them.
+    Documents without an id come last: one of them stays only if its whole group has no id.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance).where("doc_id is not null")
-    later = groups.where("doc_id <> component_id").select("doc_id")
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(later.union(repeated), "doc_id", "left_anti").unionByName(once)
+    digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256))
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", digest.alias("digest")))
+    groups = near_duplicates(keyed, "_row", shingle_words=shingle_words, max_distance=max_distance).withColumnRenamed("doc_id", "_row")
+    later = groups.where("_row <> component_id").select("_row")
+    repeated = groups.where("_row = component_id").groupBy("_row").count().where("count > 1").select("_row")
+    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return keyed.join(later.union(repeated), "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

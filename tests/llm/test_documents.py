@@ -295,3 +295,14 @@ def test_pipeline_stages(spark, docs, tmp_path):
     assert kept["near duplicates"].count(29) <= 1 and 20 not in kept["near duplicates"]
     assert not {22, 23} & set(kept["decontamination"])
     assert sorted(r.doc_id or -1 for r in corpus_pipeline.run(spark, root).collect()) == sorted(d or -1 for d in kept["mixing"])
+
+
+def test_pipeline_stages_without_ids(spark, tmp_path):
+    item, copied, other = prose(1, 30), prose(2, 60), prose(3, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{prose(4, 20)} {item}"), (None, copied), (None, copied), (None, other), (5, other), (None, prose(6, 60)), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(map(str, clean.collect())) == sorted(map(str, docs.collect()[1:]))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for i, r in enumerate(docs.collect()) if i not in (2, 3))
