@@ -24,14 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.config import DEFAULT_PARAMS, FEATURES, GRADIENT_FACTOR, TARGETS, TrainParams
 from salescast.functions.calendar import features
 from salescast.functions.numeric import is_finite, safe_inverse
 
-_PAIRS = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
+PAIRS = [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
 
 
 def _x(j: int) -> str:
@@ -47,6 +47,15 @@ def _b(target: str, j: int) -> str:
     return f"b_{target}_{j}"
 
 
+def scaled_moments(moments: DataFrame, keys: Sequence[str] = ("sku",), keep: Sequence[str] = ()) -> DataFrame:
+    """The columns that `feature_moments` returns, from those of `plain_moments`; `keep` names further ones to pass on."""
+    f = [safe_inverse(F.col(f"std_{c}")) for c in FEATURES]
+    scaled = [(F.col(f"c_{j}{k}") * f[j] * f[k]).alias(_a(j, k)) for j, k in PAIRS]
+    scaled += [(F.col(f"cy_{t}_{j}") * f[j]).alias(_b(t, j)) for t in TARGETS for j in range(3)]
+    plain = [f"{p}_{c}" for p in ("mean", "std") for c in FEATURES] + [f"mean_{t}" for t in TARGETS]
+    return moments.select(*keys, "n", *plain, *scaled, *(c for c in keep if c not in plain))
+
+
 def feature_moments(daily: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFrame:
     """One row per sku (or per `keys`) with the moments that fix its scaler and both models.
 
@@ -54,6 +63,15 @@ def feature_moments(daily: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFra
     deviation, 0 when constant or n = 1), a_jk (scaled feature covariances),
     b_<target>_j (scaled feature-label covariances) and mean_<target>.
     """
+    return scaled_moments(plain_moments(daily, keys), keys)
+
+
+def plain_moments(daily: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFrame:
+    """Count, means, deviations and covariances of the features and labels of daily rows, per `keys`.
+
+    Columns: keys, n, mean_<feature>, std_<feature>, mean_<target>, var_<target>, c_jk (between features) and
+    cy_<target>_j (between a label and a feature).
+    """
     x = features(F.col("day"))
     keys = list(keys)
     rows = daily.select(
@@ -73,22 +91,13 @@ def feature_moments(daily: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFra
         .alias(f"std_{FEATURES[j]}")
         for j in range(3)
     ]
-    aggs += [F.covar_pop(_x(j), _x(k)).alias(f"c_{j}{k}") for j, k in _PAIRS]
+    aggs += [F.covar_pop(_x(j), _x(k)).alias(f"c_{j}{k}") for j, k in PAIRS]
     aggs += [
         F.covar_pop(_x(j), f"y_{t}").alias(f"cy_{t}_{j}") for t in TARGETS for j in range(3)
     ]
     aggs += [F.avg(f"y_{t}").alias(f"mean_{t}") for t in TARGETS]
-    m = rows.groupBy(*keys).agg(*aggs)
-
-    f = [safe_inverse(F.col(f"std_{FEATURES[j]}")) for j in range(3)]
-    scaled = [(F.col(f"c_{j}{k}") * f[j] * f[k]).alias(_a(j, k)) for j, k in _PAIRS]
-    scaled += [
-        (F.col(f"cy_{t}_{j}") * f[j]).alias(_b(t, j)) for t in TARGETS for j in range(3)
-    ]
-    keep = [*keys, "n"]
-    keep += [f"mean_{c}" for c in FEATURES] + [f"std_{c}" for c in FEATURES]
-    keep += [f"mean_{t}" for t in TARGETS]
-    return m.select(*keep, *scaled)
+    aggs += [F.var_pop(f"y_{t}").alias(f"var_{t}") for t in TARGETS]
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def scalers_from_moments(moments: DataFrame) -> DataFrame:
@@ -113,26 +122,18 @@ def standardise(x: Sequence[Column], mean: Sequence[Column], std: Sequence[Colum
     ]
 
 
-def scaler_transform(daily: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Daily rows with standardised features z_year, z_month, z_day; labels untouched."""
-    s = scalers.select(
-        "sku",
-        *[F.get("mean", j).alias(f"m{j}") for j in range(3)],
-        *[F.get("std", j).alias(f"s{j}") for j in range(3)],
-    )
-    joined = daily.join(s, "sku")
-    z = standardise(
-        features(F.col("day")),
-        [F.col(f"m{j}") for j in range(3)],
-        [F.col(f"s{j}") for j in range(3)],
-    )
-    return joined.select(
-        "sku",
-        "day",
-        *[z[j].alias(f"z_{FEATURES[j]}") for j in range(3)],
-        "volume",
-        "sale",
-    )
+def scaler_transform(daily: DataFrame) -> DataFrame:
+    """Daily rows with features z_year, z_month, z_day standardised per product; labels untouched.
+
+    A product's scaler is worked out over a window of its days, so the sales behind `daily` are read once. A product
+    has at most one row per calendar day, which bounds the window however many sales it has.
+    """
+    own = Window.partitionBy("sku")
+    x = features(F.col("day"))
+    constant = [F.min(c).over(own) == F.max(c).over(own) for c in x]
+    std = [F.when(constant[j], F.lit(0.0)).otherwise(F.stddev_samp(x[j]).over(own)) for j in range(3)]
+    z = standardise(x, [F.avg(c).over(own) for c in x], std)
+    return daily.select("sku", "day", *[z[j].alias(f"z_{FEATURES[j]}") for j in range(3)], "volume", "sale")
 
 
 def descent(target: str, params: TrainParams) -> Column:
@@ -191,18 +192,21 @@ def _wide_columns(keys: Sequence[str]) -> list:
 
 
 def train_wide(
-    moments: DataFrame, params: TrainParams = DEFAULT_PARAMS, keys: Sequence[str] = ("sku",)
+    moments: DataFrame,
+    params: TrainParams = DEFAULT_PARAMS,
+    keys: Sequence[str] = ("sku",),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Both models of every product, one row per sku.
 
     Columns: sku, n, mean, std (the scaler), volume_weights, volume_intercept,
     sale_weights, sale_intercept. The intercept is the mean label; a forecast
-    without intercept ignores it. Both folds are evaluated once per row by
+    without intercept ignores it. `keep` names columns to pass on. Both folds are evaluated once per row by
     unpacking them through a generator.
     """
     fits = F.struct(*[descent(t, params).alias(t) for t in TARGETS])
     fitted = moments.select("*", F.inline(F.array(fits)))
-    return fitted.select(*_wide_columns(keys))
+    return fitted.select(*_wide_columns(keys), *keep)
 
 
 def train_candidates(
@@ -211,6 +215,7 @@ def train_candidates(
     names: Sequence[str],
     label: str = "candidate",
     keys: Sequence[str] = ("sku",),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """`train_wide` for several settings at once: one row per key and candidate.
 
@@ -226,7 +231,7 @@ def train_candidates(
     )
     fitted = moments.select("*", F.inline(per))
     cols = _wide_columns(keys)
-    return fitted.select(*cols[: len(keys)], label, *cols[len(keys):])
+    return fitted.select(*cols[: len(keys)], label, *cols[len(keys):], *keep)
 
 
 def models_long(wide: DataFrame, params: TrainParams | None = None) -> DataFrame:

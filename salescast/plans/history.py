@@ -85,9 +85,7 @@ def scaler_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scaler_transform(spark: SparkSession, root: str) -> DataFrame:
-    d = daily(spark, root)
-    out = training.scaler_transform(d, training.fit_scalers(d))
-    return out.withColumnRenamed("day", "sold_on")
+    return training.scaler_transform(daily(spark, root)).withColumnRenamed("day", "sold_on")
 
 
 def trained(
@@ -142,11 +140,9 @@ def training_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_mse(spark: SparkSession, root: str) -> DataFrame:
-    from salescast.operators.evaluation import mse_on
+    from salescast.operators.evaluation import training_error
 
-    d = daily(spark, root)
-    wide = training.train_wide(training.feature_moments(d), DEFAULT_PARAMS)
-    return mse_on(wide, d, fit_intercept=False).select("sku", "target", "n", "mse")
+    return training_error(daily(spark, root), DEFAULT_PARAMS)
 
 
 def catalog_forecast(

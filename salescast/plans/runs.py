@@ -232,7 +232,8 @@ def training_run(
     product gets a status (ok, no_history or diverged); a product without
     history does not stop the run. Models and scalers of the run share one
     save time and are published in one version together with the status
-    and, with a horizon, the forecasts and the upserted forecast store.
+    and, with a horizon, the forecasts, which replace those of the same
+    products and days in the forecast store; only they are written.
     A failed write raises before the commit, leaving the store unchanged.
     By default a product whose volume fit diverged gets no sale model saved,
     as its sale fit shares the failed run's scaler. `extra_tables` are
@@ -243,6 +244,8 @@ def training_run(
     saved_models = store.append_table("saved_models")
     saved_scalers = store.append_table("saved_scalers")
     saved_at = st.save_time(saved_models, saved_scalers)
+    if horizon is not None:
+        saved_at = max(saved_at, st.save_time(store.append_table("forecast_store"), column="written_at"))
     v = store.next_version()
     fits = store.write(v, "fits", training.train_wide(training.feature_moments(rows), params))
     models = store.write(
@@ -261,12 +264,7 @@ def training_run(
     if horizon is not None:
         predicted = scoring.predict(fits, *horizon, fit_intercept=fit_intercept)
         forecasts = store.write(v, "forecasts", predicted.select(*st.FORECAST_KEY, *TARGETS))
-        merged = st.upsert(
-            store.snapshot_table("forecast_store"),
-            st.storable_forecasts(forecasts, saved_at),
-            st.FORECAST_KEY,
-        )
-        store.write(v, "forecast_store", merged)
+        store.write(v, "forecast_store", st.storable_forecasts(forecasts, saved_at))
     for name, df in (extra_tables or {}).items():
         store.write(v, name, df)
     store.commit(v)
@@ -310,13 +308,12 @@ def sink_forecasts(store: VersionedStore, horizon: tuple[dt.date, dt.date] = SIN
         & F.col("volume_model_id").isNotNull()
         & F.col("sale_model_id").isNotNull()
     )
-    old = store.snapshot_table("forecast_store")
-    written_at = st.save_time(old, column="written_at")
+    written_at = st.save_time(store.append_table("forecast_store"), column="written_at")
     fresh = st.storable_forecasts(scoring.predict(ready, *horizon, fit_intercept=True), written_at)
     v = store.next_version()
-    out = store.write(v, "forecast_store", st.upsert(old, fresh, st.FORECAST_KEY))
+    store.write(v, "forecast_store", fresh)
     store.commit(v)
-    return out
+    return st.current_forecasts(store)
 
 
 # -- registered jobs over the tables under a root ----------------------------------------------

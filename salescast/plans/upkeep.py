@@ -162,7 +162,7 @@ def refresh_changed_products(spark: SparkSession, root: str) -> DataFrame:
     store = scratch_store(spark, root, "refresh-changed")
     run = refresh_changed(store, read_table(spark, root, "txn_records"), sku_catalog(read_table(spark, root, "products")))
     refreshed = (F.col("written_at") == st.ts_lit(run.saved_at)).alias("refreshed")
-    return store.snapshot_table("forecast_store").select("sku", "fc_date", "volume", "sale", refreshed)
+    return st.current_forecasts(store).select("sku", "fc_date", "volume", "sale", refreshed)
 
 
 def forecast_error_by_lead(spark: SparkSession, root: str) -> DataFrame:

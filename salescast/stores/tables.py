@@ -1,4 +1,4 @@
-"""Rows for the stores: new model, scaler and log rows, ids, save times and upserts.
+"""Rows for the stores: new model, scaler and log rows, ids, save times and current forecasts.
 
 Ids of new rows continue above the greatest stored id. They come from
 `monotonically_increasing_id`, which numbers rows inside each task without a
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salescast.config import TARGETS, TrainParams
 from salescast.operators.training import params_struct, weights_finite
 from salescast.sources.tables import SCHEMAS
+from salescast.stores.versioned import VersionedStore
 
 FORECAST_KEY = ["sku", "fc_date"]
 
@@ -49,6 +50,13 @@ def next_id(df: DataFrame | None, column: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def next_save(df: DataFrame | None, id_column: str) -> tuple[int, dt.datetime]:
+    """`next_id` and `save_time` of one store table, from a single pass over it."""
+    top, last = (None, None) if df is None else df.agg(F.max(id_column), F.max("saved_at")).first()
+    now = dt.datetime.now()
+    return (top or 0) + 1, now if last is None or last < now else last + _TICK
+
+
 def with_ids(df: DataFrame, column: str, first: int) -> DataFrame:
     """`df` with a new leading id column numbered from `first` upwards."""
     ident = (F.lit(int(first)) + F.monotonically_increasing_id()).alias(column)
@@ -114,18 +122,9 @@ def scaler_rows(wide: DataFrame, saved_at: dt.datetime, first_id: int) -> DataFr
     return with_ids(rows, "scaler_id", first_id)
 
 
-def upsert(old: DataFrame | None, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`old` without the rows whose key has a new row, plus every new row.
-
-    Rows of other keys are carried over unchanged. Both sides are hashed on
-    the key once; adaptive execution broadcasts the new side when it is
-    small.
-    """
-    if old is None:
-        return new
-    keys = list(keys)
-    kept = old.join(new.select(*keys), keys, "left_anti")
-    return kept.unionByName(new.select(*old.columns))
+def current_forecasts(store: VersionedStore) -> DataFrame | None:
+    """The forecast store: the newest forecast of each product and day."""
+    return store.upserted_table("forecast_store", FORECAST_KEY, "written_at")
 
 
 def storable_forecasts(forecasts: DataFrame, written_at: dt.datetime) -> DataFrame:

@@ -14,13 +14,15 @@ Two kinds of tables are kept:
 
 * append tables (models, scalers, transactions, logs): the table is the
   union of its base rows and the rows every committed version added;
-* snapshot tables (the forecast store): each version holds the complete
-  table, and the newest committed one is current.
+* upserted tables (the forecast store): a version adds only new and changed
+  rows, and readers take the newest row of each key. `compact` writes all
+  current rows once, so that later reads start from there;
+* snapshot tables: each version holds the complete table, and the newest
+  committed one is current.
 
 Base rows come from existing Parquet tables named at construction (for
 example the stores a previous system wrote); they are read, never changed.
-Parquet has no in-place upsert, so an upsert writes the merged table as a new
-complete version. Assume a single writer per store.
+Assume a single writer per store.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Ending of the name under which all current rows of an upserted table are kept.
+WHOLE = ".whole"
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -114,15 +120,13 @@ class VersionedStore:
             raise IOError(f"could not commit version {version} of {self.root}")
 
     # -- reading -----------------------------------------------------------------------------
-    def _read(self, path: str, table: str) -> DataFrame:
+    def _read(self, paths: list[str], table: str) -> DataFrame | None:
+        if not paths:
+            return None
         reader = self.spark.read
         if table in self.schemas:
             reader = reader.schema(self.schemas[table])
-        return reader.parquet(path)
-
-    def _base(self, table: str) -> DataFrame | None:
-        path = self.bases.get(table)
-        return self._read(path, table) if path else None
+        return reader.parquet(*paths)
 
     def append_table(self, table: str) -> DataFrame | None:
         """Base rows plus the rows every committed version appended, or None if none exist.
@@ -131,17 +135,37 @@ class VersionedStore:
         however many versions the store has.
         """
         paths = [self.bases[table]] if table in self.bases else []
-        paths += [self.table_path(v, table) for v in self.committed() if self._has(v, table)]
-        if not paths:
+        return self._read(paths + self._added(table), table)
+
+    def _added(self, table: str, after: int = 0) -> list[str]:
+        return [self.table_path(v, table) for v in self.committed() if v > after and self._has(v, table)]
+
+    def upserted_table(self, table: str, keys: list[str], newest: str) -> DataFrame | None:
+        """The row with the greatest `newest` of each key, or None if there is no such table.
+
+        Rows written later need a greater `newest`. Values of fixed width are compared by hash aggregation.
+        """
+        whole = [v for v in self.committed() if self._has(v, table + WHOLE)]
+        if whole:
+            rows = self._read([self.table_path(whole[-1], table + WHOLE), *self._added(table, whole[-1])], table)
+        else:
+            rows = self.append_table(table)
+        if rows is None:
             return None
-        reader = self.spark.read
-        if table in self.schemas:
-            reader = reader.schema(self.schemas[table])
-        return reader.parquet(*paths)
+        values = [F.max_by(c, newest).alias(c) for c in rows.columns if c not in (*keys, newest)]
+        return rows.groupBy(*keys).agg(*values, F.max(newest).alias(newest)).select(rows.columns)
+
+    def compact(self, table: str, keys: list[str], newest: str) -> None:
+        """Write the current rows of an upserted table as a version that later reads start from."""
+        rows = self.upserted_table(table, keys, newest)
+        if rows is not None:
+            v = self.next_version()
+            self.write(v, table + WHOLE, rows)
+            self.commit(v)
 
     def snapshot_table(self, table: str) -> DataFrame | None:
         """The newest committed full version of `table`, else its base, else None."""
         for v in reversed(self.committed()):
             if self._has(v, table):
-                return self._read(self.table_path(v, table), table)
-        return self._base(table)
+                return self._read([self.table_path(v, table)], table)
+        return self._read([self.bases[table]] if table in self.bases else [], table)

@@ -8,6 +8,7 @@ import datetime as dt
 
 from salescast.plans import runs
 from salescast.sources.feed import read_feed_text, scan_feed
+from salescast.stores import tables as st
 
 
 def test_files_become_numbered_lines(spark, scratch_dir):
@@ -72,4 +73,4 @@ def test_csv_folder_to_stored_forecasts(spark, scratch_dir):
     sales = [r["sale"] for r in run.forecasts.orderBy("fc_date").collect()]
     assert len(sales) == 10 and sales == sorted(sales) and sales[0] < 0
     assert {r["sku"]: r["status"] for r in run.status.collect()} == {"aaa": "ok", "bbb": "no_history"}
-    assert store.snapshot_table("forecast_store").count() == 10
+    assert st.current_forecasts(store).count() == 10

@@ -8,6 +8,7 @@ import os
 from salescast.operators.quality import forecast_versions
 from salescast.plans import runs
 from salescast.sources.tables import read_table
+from salescast.stores import tables as st
 from salescast.stores.versioned import VersionedStore
 
 
@@ -80,6 +81,27 @@ def test_saved_intercept_gives_the_forecasts_of_the_run(spark, scratch_dir):
     assert sorted((r["fc_date"], r["volume"], r["sale"]) for r in again.collect()) == expected
 
 
+def test_a_run_writes_only_its_own_forecasts(spark, scratch_dir):
+    store = runs.open_store(spark, f"{scratch_dir}/store")
+    rows = [(sku, dt.date(2014, 3, d), d, 10.0 * d) for sku in ("a", "b") for d in range(1, 6)]
+    daily = spark.createDataFrame(rows, "sku string, day date, volume bigint, sale double")
+    horizon = (dt.date(2014, 4, 1), dt.date(2014, 4, 11))
+    runs.training_run(store, daily, horizon=horizon)
+    before = {tuple(r) for r in st.current_forecasts(store).collect()}
+    run = runs.training_run(store, daily.where("sku = 'a' and volume > 2"), horizon=horizon)
+    written = spark.read.parquet(store.table_path(run.version, "forecast_store"))
+    assert {r.sku for r in written.collect()} == {"a"}
+    after = {tuple(r) for r in st.current_forecasts(store).collect()}
+    assert len(before) == len(after) == 20
+    assert {r for r in after if r[0] == "b"} == {r for r in before if r[0] == "b"}
+    assert all(r[4] == run.saved_at for r in after if r[0] == "a")
+    store.compact("forecast_store", st.FORECAST_KEY, "written_at")
+    assert {tuple(r) for r in st.current_forecasts(store).collect()} == after
+    runs.training_run(store, daily.where("sku = 'b'"), horizon=horizon)
+    last = st.current_forecasts(store)
+    assert last.count() == 20 and {tuple(r) for r in last.where("sku = 'a'").collect()} == {r for r in after if r[0] == "a"}
+
+
 def test_forecast_history_by_hand(spark, scratch_dir):
     at = [dt.datetime(2015, 1, d) for d in (1, 2, 3)]
     day = dt.date(2015, 2, 1)

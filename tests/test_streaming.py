@@ -12,6 +12,7 @@ from salescast.operators.series import daily_rollup
 from salescast.sources import feed as feed_ops
 from salescast.sources.tables import schema_of
 from salescast.sources.txn import txn_daily
+from salescast.stores import tables as st
 from salescast.streaming.feed import OUTPUTS, FeedStreamSinks, read_feed_stream, start_feed_stream
 from salescast.streaming.txn import TxnStreamSinks, read_txn_stream, start_txn_stream
 
@@ -218,6 +219,6 @@ def test_forecast_refresh_retrains_touched_products_once(spark, small_dir, scrat
     # replaying a published batch changes nothing
     refresh(sinks.accepted.read_batch(spark, 2), 2)
     assert len(store.committed()) == versions
-    fc = store.snapshot_table("forecast_store")
+    fc = st.current_forecasts(store)
     assert fc.select("sku").distinct().count() == 2
     assert fc.groupBy("sku", "fc_date").count().where("count > 1").count() == 0
