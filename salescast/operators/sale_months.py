@@ -8,6 +8,7 @@ digit: models trained on merged rows equal those trained on all transactions at
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,22 @@ def merged(months: DataFrame) -> DataFrame:
     return months.groupBy("sku", "month").agg(F.bit_or("days").alias("days"), *sums)
 
 
+def idle_months(since: DataFrame, end: dt.date) -> DataFrame:
+    """Months without any sale for every product of `since` (sku, day), with all days from `day` up to before `end`.
+
+    Merged with a product's sales, they make days without sales count as zero.
+    """
+    last = F.lit(end - dt.timedelta(1))
+    month = F.explode(F.sequence(F.trunc("day", "month"), F.trunc(last, "month"), F.expr("interval 1 month")))
+    months = since.where(F.col("day") <= last).select("sku", "day", month.alias("month"))
+    first = F.greatest("day", "month")
+    until = F.least(F.last_day("month"), last)
+    days = [f"shiftleft(1L, day({c}))" for c in ("until", "first")]
+    zeros = [F.lit(0).cast(kind).alias(c) for c, kind in _SUMS.items()]
+    months = months.select("sku", "month", first.alias("first"), until.alias("until"))
+    return months.select("sku", "month", F.expr(f"cast({days[0]} - 1 - (({days[1]} div 2) - 1) as int)").alias("days"), *zeros)
+
+
 def _dates_with(*digits: int) -> str:
     """SQL: how many of the days of month in `days` have all these binary digits set."""
     mask = sum(1 << date - 1 for date in range(1, 32) if all(date >> digit & 1 for digit in digits))
@@ -71,12 +88,14 @@ def moments(months: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFrame:
         sums |= {f"y_{t}": t, f"y_{t}_0": f"y * {t}", f"y_{t}_1": f"m * {t}", f"y_{t}_2": f"{t}_by_day"}
     summed = rows.groupBy(*keys).agg(*(F.expr(f"sum({value})").alias(name) for name, value in sums.items()))
 
-    spread = lambda a, b, both: f"cast(n * {both} - {a} * {b} as double)"
+    # Over all products of a category, products of two sums outgrow a bigint.
+    wide = lambda c: c if "sale" in c else f"cast({c} as decimal(20, 0))"
+    spread = lambda a, b, both: f"cast({wide('n')} * {wide(both)} - {wide(a)} * {wide(b)} as double)"
     out = [f"cast(x{j} as double) / n + {FIRST_YEAR if j == 0 else 0} mean_{c}" for j, c in enumerate(FEATURES)]
     out += [
-        f"if(n > 1, sqrt({spread(f'x{j}', f'x{j}', f'x{j}{j}')} / (n * (n - 1))), 0.0D) std_{c}" for j, c in enumerate(FEATURES)
+        f"if(n > 1, sqrt({spread(f'x{j}', f'x{j}', f'x{j}{j}')} / n / (n - 1)), 0.0D) std_{c}" for j, c in enumerate(FEATURES)
     ]
-    out += [f"{spread(f'x{j}', f'x{k}', f'x{j}{k}')} / (n * n) c_{j}{k}" for j, k in PAIRS]
-    out += [f"{spread(f'x{j}', f'y_{t}', f'y_{t}_{j}')} / (n * n) cy_{t}_{j}" for t in TARGETS for j in range(3)]
+    out += [f"{spread(f'x{j}', f'x{k}', f'x{j}{k}')} / n / n c_{j}{k}" for j, k in PAIRS]
+    out += [f"{spread(f'x{j}', f'y_{t}', f'y_{t}_{j}')} / n / n cy_{t}_{j}" for t in TARGETS for j in range(3)]
     out += [f"cast(y_{t} as double) / n mean_{t}" for t in TARGETS]
     return scaled_moments(summed.selectExpr(*keys, "n", *out), keys)
