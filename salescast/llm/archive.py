@@ -56,10 +56,8 @@ def write_archive(pages: DataFrame, scratch: Scratch, least_bytes: int = 100) ->
     is_revisit = (F.col("length") >= least_bytes) & (F.col("page_id") != F.col("first_id"))
     header = _header(F.col("page_id"), F.col("url"), F.col("digest"), F.col("length"), F.when(is_revisit, F.col("first_id")))
     headers = scratch.write(index.join(first, "digest").select(header.alias("header"), "digest"))
-    # One page of each digest brings its payload; its copies are not moved.
-    owners = first.select(F.col("first_id").alias("page_id"), F.col("digest").alias("owned"))
-    owned = content.join(owners, F.col("digest").eqNullSafe(F.col("owned")) & content["page_id"].eqNullSafe(owners["page_id"]))
-    payloads = scratch.write(owned.select("digest", "payload").dropDuplicates(["digest"]))
+    # Copies are dropped within each task before payloads move, and they move once.
+    payloads = scratch.write(content.select("digest", "payload").dropDuplicates(["digest"]))
     return Archive(headers, payloads)
 
 
@@ -84,7 +82,8 @@ def export(archive: Archive, path: str) -> None:
 
 
 def _field(name: str) -> Column:
-    found = F.regexp_extract("header", rf"(?m)^{name}: (?:<urn:page:|sha256:)?([^>\r\n]*)", 1)
+    """The value of a header line; only line feeds end lines, as other separators can stand in a URL."""
+    found = F.regexp_extract("header", rf"(?md)^{name}: (?:<urn:page:|sha256:)?([^>\r\n]*)", 1)
     return F.when(found != "", found)
 
 
@@ -96,7 +95,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return archive.headers.join(verified(archive.payloads), "digest").select(
         _field("WARC-Record-ID").cast(kind).alias("page_id"),
         "payload_bytes",
-        _field("WARC-Payload-Digest").alias("payload_digest"),
+        F.col("digest").alias("payload_digest"),
         _field("WARC-Type").alias("record_type"),
         _field("WARC-Refers-To").cast(kind).alias("refers_to"),
     )
