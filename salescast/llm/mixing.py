@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salescast.llm.scratch import Scratch, table
 
 CELL_BITS = 12
+PICKS = "array<struct<layer: int, most: long, first: long, last: long>>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -99,8 +100,8 @@ def mix(
     `copies` for every row, and a table `source, source_size, target`.
 
     Within a set of sources that needs only part of a round, rows follow each other by a hash of `doc_id` until
-    the words are reached; the gap left by the last one is filled with single smaller rows. Rows without words
-    are taken like others, as they cost nothing. Equal ids are taken or left together. The plan that is joined
+    the words are reached; others that fit fill the gap left by the last one. Rows without words that come up to
+    there are taken too, as they cost nothing. Equal ids are taken or left together. The plan that is joined
     to the rows has one row per set of sources.
     """
     spark = docs.sparkSession
@@ -129,17 +130,10 @@ def mix(
     kind = rows.schema["mix_sources"].dataType.simpleString()
     parts = spark.createDataFrame(plan, f"of {kind}, rounds long, rest long")
     same = F.col("mix_sources").eqNullSafe(F.col("of"))
-    picks = _last_picked(rows.join(F.broadcast(parts), same))
-    fill = _gap_fill(rows, parts, picks)
-    id_kind = rows.schema["doc_id"].dataType.simpleString()
-    final = spark.createDataFrame(
-        [(of, rounds, *picks.get(tuple(of or []), (None, 0))[:1], fill.get(tuple(of or []), [])) for of, rounds, _ in plan],
-        f"of {kind}, rounds long, last long, single array<{id_kind}>",
-    )
-    extra = F.coalesce(F.col("order") <= F.col("last"), F.lit(False))
-    extra |= F.coalesce(F.array_contains("single", F.col("doc_id")), F.lit(False))
+    picks = _picks(rows, parts, most)
+    final = spark.createDataFrame([(of, rounds, picks.get(tuple(of or []), [])) for of, rounds, _ in plan], f"of {kind}, rounds long, picks {PICKS}")
     taken = sized.join(F.broadcast(final), same)
-    copies = (F.col("rounds") + extra.cast("long")).cast("int")
+    copies = (F.col("rounds") + _times("picks", most)).cast("int")
     return taken.select("row", F.col("mix_size").alias("words"), "of", copies.alias("copies")), source_table
 
 
@@ -149,48 +143,77 @@ def take(docs: DataFrame, sources: Column) -> DataFrame:
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
-def _last_picked(rows: DataFrame) -> dict[tuple, tuple[int | None, int]]:
-    """Per set: the last `order` that the rest of the words reaches, and the words up to it.
+def _times(picks: str, most: int) -> Column:
+    """How often `picks` take a row beyond the full rounds. Those of layer n take, once more, rows taken n times."""
+    times = F.lit(0)
+    for layer in range(most):
+        inside = lambda p: (
+            (p["layer"] == layer) & (F.col("mix_size") <= p["most"]) & F.col("order").between(p["first"], p["last"])
+        )
+        times = F.when((times == layer) & F.exists(picks, inside), layer + 1).otherwise(times)
+    return times
 
-    Sums per cell of the order find the cell in which the words run out; only its rows are then added up singly.
-    """
-    rows = rows.where("rest > 0").withColumn("cell", F.shiftright("order", 64 - CELL_BITS))
-    earlier = Window.partitionBy("of").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = rows.groupBy("of", "cell", "rest").agg(F.sum("mix_size").alias("words"))
-    cells = cells.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    last_cell = cells.where("before <= rest and before + words > rest").select("of", "cell", "before")
-    so_far = Window.partitionBy("of").orderBy("order")
-    inside = rows.join(F.broadcast(last_cell), ["of", "cell"]).withColumn("sum", F.col("before") + F.sum("mix_size").over(so_far))
-    reached = inside.where("sum <= rest").groupBy("of").agg(F.max("order").alias("last"), F.max("sum").alias("sum"))
-    before_cell = {tuple(r["of"] or []): r for r in last_cell.collect()}
-    found = {key: (max((r["cell"] << 64 - CELL_BITS) - 1, -(1 << 63)), r["before"]) for key, r in before_cell.items()}
-    return found | {tuple(r["of"] or []): (r["last"], r["sum"]) for r in reached.collect()}
 
+def _picks(rows: DataFrame, parts: DataFrame, most: int) -> dict[tuple, list[tuple[int, int, int, int]]]:
+    """Per set of sources: the picks of rows that come nearest to the rest of the words (see `_times`).
 
-def _gap_fill(rows: DataFrame, parts: DataFrame, picks: dict[tuple, tuple[int | None, int]]) -> dict[tuple, list]:
-    """Per set: ids of rows beyond the last picked one that fill the words still missing.
+    In the order of their hash, rows are picked up to the first that goes over; then, from the others that still fit,
+    again, until none does. At last one more row is picked if that ends nearer. If words are still missing, picked rows
+    are repeated in the same way. So no single further row would bring a set nearer to its words.
+    """
+    spark, kind = rows.sparkSession, parts.schema["of"].dataType.simpleString()
+    rests = {tuple(r["of"] or []): r for r in parts.where("rest > 0").collect()}
+    gaps = {key: r["rest"] for key, r in rests.items()}
+    picks: dict[tuple, list] = {key: [] for key in gaps}
+
+    def left(keys: set[tuple], layer: int) -> DataFrame:
+        table_ = spark.createDataFrame([(list(key), gaps[key], picks[key]) for key in keys], f"of {kind}, gap long, picks {PICKS}")
+        mine = rows.join(F.broadcast(table_), F.col("mix_sources").eqNullSafe(F.col("of")))
+        return mine.where((_times("picks", layer + 1) == layer) & (F.col("mix_size") > 0))
+
+    for layer in range(most):
+        missing = {key for key, gap in gaps.items() if gap > 0 and rests[key]["rounds"] + layer < most}
+        fitting = missing
+        while fitting:
+            reached = _up_to_gap(left(fitting, layer).where("mix_size <= gap"))
+            for key, (last, words) in reached.items():
+                picks[key].append((layer, gaps[key], -(1 << 63), last))
+                gaps[key] -= words
+            fitting = {key for key, (_, words) in reached.items() if words and gaps[key]}
+        missing = {key for key in missing if gaps[key]}
+        if missing:
+            nearest = left(missing, layer).groupBy("of", "gap", "order").agg(F.sum("mix_size").alias("words"))
+            nearest = nearest.where("words < 2 * gap").groupBy("of").agg(F.min(F.struct("words", "order")).alias("next"))
+            for r in nearest.collect():
+                key = tuple(r["of"] or [])
+                picks[key].append((layer, (1 << 63) - 1, r["next"]["order"], r["next"]["order"]))
+                gaps[key] -= r["next"]["words"]
+    return picks
+
+
+def _up_to_gap(rows: DataFrame) -> dict[tuple, tuple[int, int]]:
+    """Per set: the last `order` up to which the words of `rows` stay within the gap, and the sum of these words.
 
-    One row of each power-of-two size class is at hand; the largest that still fits goes first.
+    Sums per cell of the order find the cell in which the words run out; only its rows are then added up singly.
     """
-    spark = rows.sparkSession
-    gaps = [
-        (r["of"], picks[key][0], r["rest"] - picks[key][1])
-        for r in parts.where("rest > 0").collect()
-        if (key := tuple(r["of"] or [])) in picks
-    ]
-    table_ = spark.createDataFrame(gaps, parts.select("of").schema.add("last", "long").add("gap", "long"))
-    left = rows.join(F.broadcast(table_), F.col("mix_sources").eqNullSafe(F.col("of")))
-    left = left.where("order > last and mix_size > 0 and mix_size <= gap and doc_id is not null")
-    size_class = F.floor(F.log2("mix_size"))
-    at_hand = left.groupBy("of", size_class.alias("class")).agg(F.max(F.struct("mix_size", "doc_id")).alias("row")).collect()
-    missing = {tuple(of or []): gap for of, _, gap in gaps}
-    out: dict[tuple, list] = {}
-    for r in sorted(at_hand, key=lambda r: -r["row"]["mix_size"]):
-        key = tuple(r["of"] or [])
-        if r["row"]["mix_size"] <= missing[key]:
-            missing[key] -= r["row"]["mix_size"]
-            out.setdefault(key, []).append(r["row"]["doc_id"])
-    return out
+    rows = rows.withColumn("cell", F.shiftright("order", 64 - CELL_BITS))
+    earlier = Window.partitionBy("of").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = rows.groupBy("of", "cell", "gap").agg(F.sum("mix_size").alias("words"))
+    cells = cells.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+    over = F.min(F.when(F.col("before") + F.col("words") > F.col("gap"), F.struct("cell", "before"))).alias("over")
+    sums = cells.groupBy("of").agg(over, F.sum("words").alias("words")).collect()
+    found = {tuple(r["of"] or []): ((1 << 63) - 1, r["words"]) for r in sums if not r["over"]}
+    crossed = [(r["of"], *r["over"]) for r in sums if r["over"]]
+    found |= {tuple(of or []): (max((cell << 64 - CELL_BITS) - 1, -(1 << 63)), before) for of, cell, before in crossed}
+    if crossed:
+        kind = rows.schema["of"].dataType.simpleString()
+        last_cell = F.broadcast(rows.sparkSession.createDataFrame(crossed, f"of {kind}, cell long, before long"))
+        so_far = F.sum("mix_size").over(Window.partitionBy(rows["of"]).orderBy("order"))
+        same = rows["of"].eqNullSafe(last_cell["of"]) & (rows["cell"] == last_cell["cell"])
+        inside = rows.join(last_cell, same).select(rows["of"], "gap", "order", (F.col("before") + so_far).alias("sum"))
+        reached = inside.where("sum <= gap").groupBy("of").agg(F.max("order").alias("last"), F.max("sum").alias("sum"))
+        found |= {tuple(r["of"] or []): (r["last"], r["sum"]) for r in reached.collect()}
+    return found
 
 
 def weighted_mix(spark: SparkSession, root: str) -> DataFrame:

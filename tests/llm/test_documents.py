@@ -208,8 +208,9 @@ def test_mix_comes_near_its_targets(docs):
     assert all(0 <= r.copies <= 3 for r in rows) and len(rows) == docs.count()
     for source in sources.collect():
         own = [r for r in rows if r.source == source.source]
-        # Whole rows only: the gap is at most half of the largest.
-        assert abs(sum(r.words * r.copies for r in own) - source.target) <= max(r.words for r in own) / 2
+        gap = round(source.target) - sum(r.words * r.copies for r in own)
+        # No single row that could be taken once more would bring the source nearer to its target.
+        assert not [r for r in own if r.words and r.copies < 3 and abs(gap - r.words) < abs(gap)]
     assert pairs(taken, "row.doc_id", "copies") == pairs(mixing.mix(docs, F.array(docs["source"]))[0], "row.doc_id", "copies")
 
 
@@ -258,6 +259,17 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert read == len(pages)
 
 
+def test_archived_pages_with_odd_urls_and_missing_ids(spark, tmp_path):
+    page = "<p>" + "y" * 200
+    url = "http://a/\u2028WARC-Payload-Digest: sha256:forged\x85WARC-Type: forged"
+    rows = [(1, url, page), (2, "u", page), (None, "u", page + "z"), (None, None, None), (3, "u", "short"), (3, "u", "short")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = [tuple(r) for r in archive.archived_pages(spark, str(tmp_path)).collect()]
+    digest = lambda html: hashlib.sha256((html or "").encode()).hexdigest()
+    expected = [(i, len(html or ""), digest(html), "revisit" if i == 2 else "response", 1 if i == 2 else None) for i, _, html in rows]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 # Credentials and personal data in the next tests are made up.
 def test_secret_places(spark):
     key = "".join(np.random.default_rng(1).choice(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"), 48))
