@@ -142,7 +142,8 @@ def pending_files(feed: DataFrame, ingest_log: DataFrame | None) -> DataFrame:
     return files.join(done, "file_name", "left_anti")
 
 
-def _log_rows(files: DataFrame, status: str, at: dt.datetime, first_id: int) -> DataFrame:
+def log_rows(files: DataFrame, status: str, at: dt.datetime, first_id: int) -> DataFrame:
+    """New ingest log entries, one per file, with the lines read if `files` has them."""
     cols = ["file_name", F.lit(status).alias("status"), st.ts_lit(at).alias("logged_at")]
     if "lines_read" in files.columns:
         cols.append(F.col("lines_read").cast("bigint"))
@@ -166,7 +167,7 @@ def resume_feed_load(store: VersionedStore, feed: DataFrame) -> DataFrame:
     pending = store.write(v, "pending_files", pending)
     store.write(
         v, "ingest_log",
-        _log_rows(pending, "started", start_at, st.next_id(store.append_table("ingest_log"), "batch_id")),
+        log_rows(pending, "started", start_at, st.next_id(store.append_table("ingest_log"), "batch_id")),
     )
     store.commit(v)
 
@@ -186,14 +187,14 @@ def resume_feed_load(store: VersionedStore, feed: DataFrame) -> DataFrame:
         read = pending.join(read, "file_name", "left").fillna(0, ["lines_read"])
         log = store.append_table("ingest_log")
         done_at = st.save_time(log, column="logged_at")
-        store.write(v, "ingest_log", _log_rows(read, "committed", done_at, st.next_id(log, "batch_id")))
+        store.write(v, "ingest_log", log_rows(read, "committed", done_at, st.next_id(log, "batch_id")))
         store.commit(v)
     except Exception:
         failed_v = store.next_version()
         log = store.append_table("ingest_log")
         store.write(
             failed_v, "ingest_log",
-            _log_rows(pending, "failed", st.save_time(log, column="logged_at"), st.next_id(log, "batch_id")),
+            log_rows(pending, "failed", st.save_time(log, column="logged_at"), st.next_id(log, "batch_id")),
         )
         store.commit(failed_v)
         raise

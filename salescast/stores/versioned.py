@@ -13,7 +13,8 @@ the store exactly as before and the next run simply takes a higher number.
 Two kinds of tables are kept:
 
 * append tables (models, scalers, transactions, logs): the table is the
-  union of its base rows and the rows every committed version added;
+  union of its base rows and the rows every committed version added. A
+  version may also `replace` all rows so far, to take some of them back;
 * upserted tables (the forecast store): a version adds only new and changed
   rows, and readers take the newest row of each key. `compact` writes all
   current rows once, so that later reads start from there;
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Ending of the name under which all current rows of an upserted table are kept.
+# Ending of the name under which a version keeps all rows of a table instead of added ones.
 WHOLE = ".whole"
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -134,9 +135,16 @@ class VersionedStore:
         All folders are read by one Parquet scan, so the plan stays one node
         however many versions the store has.
         """
+        whole = [v for v in self.committed() if self._has(v, table + WHOLE)]
+        if whole:
+            return self._read([self.table_path(whole[-1], table + WHOLE), *self._added(table, whole[-1])], table)
         paths = [self.bases[table]] if table in self.bases else []
         return self._read(paths + self._added(table), table)
 
+    def replace(self, version: int, table: str, df: DataFrame) -> DataFrame:
+        """Write all rows that `table` has from `version` on; rows of earlier versions no longer count."""
+        return self.write(version, table + WHOLE, df)
+
     def _added(self, table: str, after: int = 0) -> list[str]:
         return [self.table_path(v, table) for v in self.committed() if v > after and self._has(v, table)]
 
@@ -145,11 +153,7 @@ class VersionedStore:
 
         Rows written later need a greater `newest`. Values of fixed width are compared by hash aggregation.
         """
-        whole = [v for v in self.committed() if self._has(v, table + WHOLE)]
-        if whole:
-            rows = self._read([self.table_path(whole[-1], table + WHOLE), *self._added(table, whole[-1])], table)
-        else:
-            rows = self.append_table(table)
+        rows = self.append_table(table)
         if rows is None:
             return None
         values = [F.max_by(c, newest).alias(c) for c in rows.columns if c not in (*keys, newest)]
@@ -160,7 +164,7 @@ class VersionedStore:
         rows = self.upserted_table(table, keys, newest)
         if rows is not None:
             v = self.next_version()
-            self.write(v, table + WHOLE, rows)
+            self.replace(v, table, rows)
             self.commit(v)
 
     def snapshot_table(self, table: str) -> DataFrame | None:
