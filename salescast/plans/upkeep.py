@@ -88,12 +88,15 @@ def usable_runs(models: DataFrame, scalers: DataFrame) -> DataFrame:
     )
 
 
-def restore_models(store: VersionedStore) -> DataFrame:
+def restore_models(store: VersionedStore) -> DataFrame | None:
     """Save the newest usable run of each product again where newer runs are not usable; `usable_runs` as before that.
 
-    Saved rows are only added to. Run again, it finds the restored runs newest and saves nothing.
+    Saved rows are only added to. Run again, it finds the restored runs newest and saves nothing. None is returned for
+    a store without models.
     """
     models, scalers = store.append_table("saved_models"), store.append_table("saved_scalers")
+    if models is None or scalers is None:
+        return None
     v = store.next_version()
     runs = store.write(v, "usable_runs", usable_runs(models, scalers))
     behind = runs.where("runs_back > 0")
@@ -107,12 +110,18 @@ def restore_models(store: VersionedStore) -> DataFrame:
     return runs
 
 
-def changed_products(txn: DataFrame, catalog: DataFrame, models: DataFrame) -> DataFrame:
-    """Catalog skus with a complete transaction recorded after their latest volume model was saved, or without one."""
+def changed_products(txn: DataFrame, catalog: DataFrame, models: DataFrame | None) -> DataFrame:
+    """Catalog skus with a complete transaction recorded after their latest volume model was saved, or without one.
+
+    Without any saved model, these are all that sold.
+    """
     complete = txn.where("sku is not null and sold_on is not null and amount is not null")
     recorded = complete.groupBy("sku").agg(F.max("recorded_at").alias("recorded_at"))
+    sold = recorded.join(catalog, "sku", "left_semi")
+    if models is None:
+        return sold.select("sku")
     saved = models.where("target = 'volume'").groupBy("sku").agg(F.max("saved_at").alias("saved_at"))
-    sold = recorded.join(catalog, "sku", "left_semi").join(saved, "sku", "left")
+    sold = sold.join(saved, "sku", "left")
     return sold.where("saved_at is null or recorded_at > saved_at").select("sku")
 
 
