@@ -36,39 +36,29 @@ def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())], ["node", "root"])
 
 
-def connected_components(edges: DataFrame, scratch: Scratch, most_in_a_task: int = 2_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Map every node of `edges` (long columns u, v) to the smallest node it is connected with.
 
-    Returns `node, root`. Self-loops keep their node; edges with a null end are ignored. Up to `most_in_a_task`
-    edges are joined up in one task. More of them take rounds of large-star and small-star steps: each links a
-    node's neighbours to the smallest of them, so the graph shrinks to stars in O(log^2) rounds however long its
-    chains are. Minima are partial aggregates and the links come from equi-joins, so a node with very many
+    Returns `node, root`. Self-loops keep their node; edges with a null end are ignored. Each task first joins up its
+    own edges, which leaves at most one for each node it has. Rounds of large-star and small-star steps do the rest:
+    each links a node's neighbours to the smallest of them, so the graph shrinks to stars in O(log^2) rounds however
+    long its chains are. Minima are partial aggregates and the links come from equi-joins, so a node with very many
     neighbours is not gathered anywhere.
     """
     given = edges.where("u is not null and v is not null").select("u", "v")
-    if given.limit(most_in_a_task + 1).count() <= most_in_a_task:
-        return scratch.write(given.coalesce(1).mapInArrow(_roots, "node long, root long"))
-    nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
-    current = scratch.write(
-        given.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    )
-    state = _digest(current)
-    while state[0]:
+    found = scratch.write(given.mapInArrow(_roots, "node long, root long"))
+    current = found.where("node <> root").select(F.col("node").alias("u"), F.col("root").alias("v")).distinct()
+    state = None
+    while True:
         both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u and v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = scratch.write(large.distinct())
+        large = both.join(least, "u").where("v > u and v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (
-            large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .union(least)
-            .distinct()
-        )
-        after = scratch.write(small)
-        scratch.drop(large)
-        scratch.drop(current)
-        previous, state, current = state, _digest(after), after
-        if state == previous:
+        small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)
+        current = scratch.write(small.distinct())
+        previous, state = state, _digest(current)
+        if state == previous or not state[0]:
             break
     roots = current.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    nodes = found.select("node").distinct()
     return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))

@@ -71,10 +71,10 @@ def test_bit_sliced_distances():
         assert (simhash.within_distance(left, right, radius) == [f.bit_count() <= radius for f in flips]).all()
 
 
-@pytest.mark.parametrize("in_one_task", [0, 1000])
-def test_components_of_chains_and_stars(spark, in_one_task):
+@pytest.mark.parametrize("parts", [1, 30])
+def test_components_of_chains_and_stars(spark, parts):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (None, 1)]
-    found = components.connected_components(spark.createDataFrame(edges, "u long, v long"), Scratch(spark, "test"), in_one_task)
+    found = components.connected_components(spark.createDataFrame(edges, "u long, v long").repartition(parts), Scratch(spark, "test"))
     expected = {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {200: 200}
     assert dict(pairs(found, "node", "root")) == expected
 
