@@ -23,6 +23,7 @@ SLOT_BITS = 20
 #: Rare words of an item that must meet where it is looked for. Results are the same for any number.
 MEETING = 4
 SPOTS_AT_ONCE = 1 << 16
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -57,14 +58,14 @@ class Items:
         return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def item_words(benchmark: DataFrame, least_words: int) -> list[tuple[object, np.ndarray]]:
-    """Each item's id and word hashes; items of under `least_words` words are left out."""
+def item_words(benchmark: DataFrame) -> list[tuple[object, np.ndarray]]:
+    """Each item's id and word hashes; items without words are left out."""
     rows = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary")).distinct().collect()
     out = []
     for item_id, text in sorted(((r[0], bytes(r[1])) for r in rows), key=lambda r: (r[0] is None, r)):
         found = tokens(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
         words = found.hash[found.kind == WORD]
-        if len(words) >= least_words:
+        if len(words):
             out.append((item_id, words))
     return out
 
@@ -116,13 +117,15 @@ class Search:
     and the last word at which a stretch that may hold it starts.
     """
 
-    def __init__(self, items: Items, similarity: float, with_answer: float, answer_words: int):
+    def __init__(self, items: Items, similarity: float, with_answer: float, answer_words: int, least_words: int):
         self.size = len(items.vocabulary)
         self.checks = Subsequences(items.words, self.size)
         self.lengths = self.checks.lengths
-        self.stretch = self.lengths + 2 * (self.lengths // 4)
-        self.least = self._words_for(similarity)
-        self.least_with_answer = self._words_for(with_answer)
+        # Ordinary text has some words of a short item by chance, so it is found only word for word.
+        short = self.lengths < least_words
+        self.stretch = self.lengths + np.where(short, 0, 2 * (self.lengths // 4))
+        self.least = np.where(short, self.lengths, self._words_for(similarity))
+        self.least_with_answer = np.where(short, self.lengths, self._words_for(with_answer))
         self.words = np.concatenate(items.words)
         self.item = np.repeat(np.arange(len(items.words)), self.lengths)
         self.end = np.cumsum(self.lengths)
@@ -222,9 +225,9 @@ class Search:
         return {k: (max(alike.get(k, 0), answered.get(k, 0)) / int(self.lengths[k[1]]), k in answered) for k in alike | answered}
 
 
-def _search(docs: DataFrame, items: Items, similarity: float, with_answer: float, answer_words: int) -> DataFrame:
+def _search(docs: DataFrame, items: Items, *rules: float) -> DataFrame:
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Search(items, similarity, with_answer, answer_words)
+        search = Search(items, *rules)
         for batch in batches:
             for first_row, data, offsets in texts_of(batch.column(1)):
                 tokenised = tokens(data, offsets)
@@ -254,21 +257,28 @@ def leaks(
 
     `similarity` is the largest share of the item's words that the document has in order within a stretch half as
     long again as the item. A pair counts from `similarity` on, or from `with_answer` on if the item's last
-    `answer_words` words, its answer, follow each other in that stretch. All such pairs are found. Null texts and
-    items of under `least_words` words, which ordinary text can hold by chance, match nothing. Repeated document
-    rows count once; a null id is kept.
+    `answer_words` words, its answer, follow each other in that stretch. Items of under `least_words` words count only
+    word for word, without a gap. All such pairs are found. Null texts and items without words match nothing. Repeated
+    document rows count once; a null id is kept.
+
+    Each task holds one block of the benchmark, of about BLOCK_BYTES of text, and all documents are searched per block.
     """
     spark = docs.sparkSession
     id_field = docs.schema["doc_id"].dataType.simpleString()
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    found = item_words(benchmark, least_words)
-    if not found:
-        return spark.createDataFrame([], f"doc_id {id_field}, item_id {item_type}, similarity double, has_answer boolean")
-    ids, hashes = zip(*found)
-    vocabulary = np.unique(np.concatenate(hashes))
-    items = Items(list(ids), [np.searchsorted(vocabulary, h) for h in hashes], vocabulary)
-    names = spark.createDataFrame(list(enumerate(ids)), f"item int, item_id {item_type}")
-    pairs = _search(docs, items, similarity, with_answer, answer_words).join(F.broadcast(names), "item")
+    pairs = spark.createDataFrame([], f"doc_id {id_field}, item_id {item_type}, similarity double, has_answer boolean")
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES)
+    for block in range(blocks):
+        found = item_words(benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block))
+        if not found:
+            continue
+        ids, hashes = zip(*found)
+        vocabulary = np.unique(np.concatenate(hashes))
+        items = Items(list(ids), [np.searchsorted(vocabulary, h) for h in hashes], vocabulary)
+        names = spark.createDataFrame(list(enumerate(ids)), f"item int, item_id {item_type}")
+        here = _search(docs, items, similarity, with_answer, answer_words, least_words).join(F.broadcast(names), "item")
+        pairs = pairs.union(here.select(pairs.columns))
     best = F.max("similarity").alias("similarity"), F.max("has_answer").alias("has_answer")
     return pairs.groupBy("doc_id", "item_id").agg(*best)
 

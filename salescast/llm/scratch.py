@@ -13,6 +13,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, or a longer one if `df` has a column of that name, in whatever case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Scratch:
     """Intermediate Parquet tables of one job, in a folder of its own under `spark.checkpoint.dir`.
 

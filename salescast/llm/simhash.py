@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.components import connected_components
-from salescast.llm.scratch import Scratch, table
+from salescast.llm.scratch import Scratch, table, unused
 
 BITS = 64
 _hash = functools.partial(xxhash.xxh64_intdigest, seed=42)
@@ -172,13 +172,14 @@ def keep_first(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -
 
     Documents without an id come last: one of them stays only if its whole group has no id.
     """
-    digest = F.unhex(F.sha2(F.col("text").cast("binary"), 256))
-    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", digest.alias("digest")))
-    groups = near_duplicates(keyed, "_row", shingle_words=shingle_words, max_distance=max_distance).withColumnRenamed("doc_id", "_row")
-    later = groups.where("_row <> component_id").select("_row")
-    repeated = groups.where("_row = component_id").groupBy("_row").count().where("count > 1").select("_row")
-    once = keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return keyed.join(later.union(repeated), "_row", "left_anti").unionByName(once).select(docs.columns)
+    row = unused(docs, "row")
+    digest = F.unhex(F.sha2(docs["text"].cast("binary"), 256))
+    keyed = docs.withColumn(row, F.struct(docs["doc_id"].isNull().alias("last"), docs["doc_id"], digest.alias("digest")))
+    groups = near_duplicates(keyed, row, shingle_words=shingle_words, max_distance=max_distance).withColumnRenamed("doc_id", row)
+    later = groups.where(F.col(row) != F.col("component_id")).select(row)
+    repeated = groups.where(F.col(row) == F.col("component_id")).groupBy(row).agg(F.count("*").alias("n")).where("n > 1").select(row)
+    once = keyed.join(repeated, row, "left_semi").dropDuplicates([row])
+    return keyed.join(later.union(repeated), row, "left_anti").unionByName(once).drop(row)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -104,14 +104,17 @@ def test_intervals_are_nested_groups_of_common_prefixes():
     assert set(repeats.intervals([3, 5, 5, 1, 4], 2)) == {(1, 4, 5), (0, 4, 3), (4, 6, 4)}
 
 
-def test_leaks_are_found_and_clean_text_is_left(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 50])
+def test_leaks_are_found_and_clean_text_is_left(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
     item = prose(99, 36)
     words = item.split()
     edited = " ".join(w if i % 12 != 5 else "changed" for i, w in enumerate(words))
     texts = {1: f"{prose(3, 50)} {item} {prose(4, 50)}", 2: f"{prose(5, 13)} {edited} {prose(6, 9)}", 3: prose(7, 400), 4: None, 5: ""}
+    texts |= {6: "It was Three, short words! Yes", 7: "three short other words", 8: "short words three"}
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, item_id int")
-    bench = spark.createDataFrame([(7, item), (8, prose(98, 20)), (9, None), (10, "too short")], "item_id long, text string")
-    assert pairs(decontaminate.leaks(docs, bench), "doc_id", "item_id") == [(1, 7), (2, 7)]
+    bench = spark.createDataFrame([(7, item), (8, prose(98, 20)), (9, None), (10, "three short words"), (11, " ?")], "item_id long, text string")
+    assert pairs(decontaminate.leaks(docs, bench), "doc_id", "item_id") == [(1, 7), (2, 7), (6, 10)]
     assert decontaminate.leaks(docs.limit(0), bench).count() == 0 == decontaminate.leaks(docs, bench.limit(0)).count()
 
 
@@ -167,7 +170,7 @@ def test_leak_search_compares_every_stretch():
                 if answer or share >= 0.8:
                     best = expected.get((t, i), (0, False))
                     expected[t, i] = max(best[0], share), best[1] or answer
-    search = decontaminate.Search(decontaminate.Items([], items, np.arange(4, dtype=np.uint64)), 0.8, 0.6, 3)
+    search = decontaminate.Search(decontaminate.Items([], items, np.arange(4, dtype=np.uint64)), 0.8, 0.6, 3, 7)
     assert len(expected) > 10
     assert search(np.concatenate(texts), np.r_[0, np.cumsum([len(t) for t in texts])]) == expected
 
@@ -313,7 +316,7 @@ def test_pipeline_stages_without_ids(spark, tmp_path):
     item, copied, other = prose(1, 30), prose(2, 60), prose(3, 60)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, f"{prose(4, 20)} {item}"), (None, copied), (None, copied), (None, other), (5, other), (None, prose(6, 60)), (7, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, "x", i, "y") for i, r in enumerate(rows)], "doc_id long, text string, _row string, leaking int, row string")
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(map(str, clean.collect())) == sorted(map(str, docs.collect()[1:]))
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
