@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm import decontaminate, mixing, quality, sharding, simhash
-from salescast.llm.scratch import Scratch, table
+from salescast.llm.scratch import Scratch, table, unused
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,7 +30,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     digest = F.unhex(F.sha2(docs["text"].cast("binary"), 256))
     found = decontaminate.leaks(docs.select(digest.alias("doc_id"), "text"), table(spark, root, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("leaking")).distinct(), digest == F.col("leaking"), "left_anti")
+    leaking = found.select(F.col("doc_id").alias(unused(docs, "leaking"))).distinct()
+    return docs.join(leaking, digest == leaking[0], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
