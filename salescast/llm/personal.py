@@ -19,7 +19,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}))")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country[:2]: int(country[2:])
+    for country in """AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28
+    EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20
+    LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25
+    QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30""".split()
+}
 #: How sure a span is without any context, by kind: checksums weigh more than a bare pattern.
 ALONE = {"email": 0.8, "ip": 0.5, "card": 0.7, "phone": 0.5, "iban": 0.8}
 #: Words that make a kind likelier when they stand near the span.
@@ -64,6 +72,19 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(free, at + 1))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    # The country tells where an account number ends, whatever capitals or digits follow.
+    free = 0
+    for found in IBAN.finditer(text):
+        places = [i for i, c in enumerate(found[1]) if c != " "][: IBAN_LENGTHS.get(found[1][:2], 0)]
+        end = found.start() + places[-1] + 1 if places else 0
+        if found.start() < free or len(places) < IBAN_LENGTHS.get(found[1][:2], 99) or text[end : end + 1].isalnum():
+            continue
+        if mod97("".join(found[1][i] for i in places)):
+            free = end
+            yield found.start(), end
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -77,9 +98,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for found in PHONE.finditer(text):
         if 10 <= sum("0" <= c <= "9" for c in found[0]) <= 15:
             yield "phone", *found.span()
-    for found in IBAN.finditer(text):
-        if mod97(found[0].replace(" ", "")):
-            yield "iban", *found.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
 
 
 def personal_spans(text: str | None, reach: int = 40) -> list[Span]:
@@ -95,7 +115,10 @@ def personal_spans(text: str | None, reach: int = 40) -> list[Span]:
 
 
 def find_personal(docs: DataFrame) -> DataFrame:
-    """`doc_id, found` for every row of `docs`: an array of `kind, start, end, score`, empty if nothing is found."""
+    """`doc_id, found` for every row of `docs`: an array of `kind, start, end, score`, empty if nothing is found.
+
+    Null and empty texts have none; ids may be null or repeat.
+    """
 
     def of(texts: pa.Array) -> pa.Array:
         found = (personal_spans(text.as_py()) for text in texts)

@@ -22,7 +22,7 @@ PATTERNS = {
     "access": r"AKIA[A-Z0-9]{12,}+",
     "hex": r"(?<![0-9a-f])[0-9a-f]{32,}+",
 }
-TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+={0,2}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 LEAST_VALUE = 8
 #: Alphabets of the encodings a token may be in, smallest first, in the order of their values.
 ENCODINGS = {
@@ -139,6 +139,13 @@ def _tests(of: Column) -> Column:
     return F.aggregate(symbols, state(*[F.lit(0)] * 5, F.lit(None)), step, combined)
 
 
+def _hides_text(token: Column) -> Column:
+    """Whether the token is plain ASCII text in base64. Random bytes of a token's length are almost never printable."""
+    symbols = F.rtrim(token, F.lit("="))
+    padded = F.concat(symbols, F.repeat(F.lit("="), F.pmod(-F.length(symbols), F.lit(4))))
+    return F.coalesce(F.try_to_binary(padded, F.lit("base64")).cast("string").rlike(r"^[\x09-\x0D\x20-\x7E]+$"), F.lit(False))
+
+
 def _limits(tokens: DataFrame, rate: float) -> dict[int, int]:
     """Per length class, the highest chance (in parts of GRID) up to which tokens count as not random.
 
@@ -168,7 +175,8 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     base = F.concat(named(assigned, 0), named(places(text, PATTERNS["access"]), 1), named(places(text, PATTERNS["hex"]), 2))
     known = "|".join((PATTERNS["access"], PATTERNS["hex"]))
     mixed = F.filter(
-        places(text, TOKEN), lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]") & ~s["match"].rlike(known)
+        places(text, TOKEN),
+        lambda s: s["match"].rlike("[0-9]") & s["match"].rlike("[A-Za-z]") & ~s["match"].rlike(known) & ~_hides_text(s["match"]),
     )
     tested = F.transform(mixed, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.floor(F.log2(s["end"] - s["start"])).cast("int").alias("length_class"),
