@@ -157,9 +157,9 @@ def _times(picks: str, most: int) -> Column:
 def _picks(rows: DataFrame, parts: DataFrame, most: int) -> dict[tuple, list[tuple[int, int, int, int]]]:
     """Per set of sources: the picks of rows that come nearest to the rest of the words (see `_times`).
 
-    In the order of their hash, rows are picked up to the first that goes over; then, from the others that still fit,
-    again, until none does. At last one more row is picked if that ends nearer. If words are still missing, picked rows
-    are repeated in the same way. So no single further row would bring a set nearer to its words.
+    In the order of their hash, rows are picked up to the first that goes over, and then the row that ends nearest; from
+    the others that still fit, again, until none does. If words are still missing, picked rows are repeated in the same
+    way. So no single further row would bring a set nearer to its words.
     """
     spark, kind = rows.sparkSession, parts.schema["of"].dataType.simpleString()
     rests = {tuple(r["of"] or []): r for r in parts.where("rest > 0").collect()}
@@ -173,21 +173,21 @@ def _picks(rows: DataFrame, parts: DataFrame, most: int) -> dict[tuple, list[tup
 
     for layer in range(most):
         missing = {key for key, gap in gaps.items() if gap > 0 and rests[key]["rounds"] + layer < most}
-        fitting = missing
-        while fitting:
-            reached = _up_to_gap(left(fitting, layer).where("mix_size <= gap"))
-            for key, (last, words) in reached.items():
+        while missing:
+            for key, (last, words) in _up_to_gap(left(missing, layer).where("mix_size <= gap")).items():
                 picks[key].append((layer, gaps[key], -(1 << 63), last))
                 gaps[key] -= words
-            fitting = {key for key, (_, words) in reached.items() if words and gaps[key]}
-        missing = {key for key in missing if gaps[key]}
-        if missing:
-            nearest = left(missing, layer).groupBy("of", "gap", "order").agg(F.sum("mix_size").alias("words"))
-            nearest = nearest.where("words < 2 * gap").groupBy("of").agg(F.min(F.struct("words", "order")).alias("next"))
-            for r in nearest.collect():
-                key = tuple(r["of"] or [])
-                picks[key].append((layer, (1 << 63) - 1, r["next"]["order"], r["next"]["order"]))
-                gaps[key] -= r["next"]["words"]
+            missing = {key for key in missing if gaps[key]}
+            if missing:
+                rest = left(missing, layer).groupBy("of", "gap", "order").agg(F.sum("mix_size").alias("words"))
+                off = F.abs(F.col("words") - F.col("gap")).alias("off")
+                nearest = rest.where("words < 2 * gap").groupBy("of").agg(F.min(F.struct(off, "order", "words")).alias("next"))
+                missing = set()
+                for of, (_, order, words) in nearest.collect():
+                    key = tuple(of or [])
+                    picks[key].append((layer, (1 << 63) - 1, order, order))
+                    gaps[key] -= words
+                    missing |= {key} if gaps[key] > 0 else set()
     return picks
 
 
