@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
-from salescast.operators.quality import forecast_versions
-from salescast.plans import runs
+import pytest
+from pyspark.sql import functions as F
+
+from salescast.operators.quality import forecast_versions, latest_status
+from salescast.plans import corrections, runs
 from salescast.sources.tables import read_table
 from salescast.stores import tables as st
 from salescast.stores.versioned import VersionedStore
@@ -114,3 +118,38 @@ def test_forecast_history_by_hand(spark, scratch_dir):
     assert [(r["write_id"], r["volume_change"], r["sale_change"], r["is_current"]) for r in found] == [
         (1, None, None, False), (2, 2, -10, False), (3, 2, 50, False), (4, 0, 0, True)
     ]
+
+
+def test_a_failed_load_is_logged_and_can_be_repeated(spark, scratch_dir):
+    store = runs.open_store(spark, f"{scratch_dir}/store")
+    at = dt.datetime(2014, 1, 3)
+    lines = [(1, "f1", 1, "a,2014-01-01,2.5", at), (2, "f1", 2, "a,2014-01-02,x", at), (3, "f2", 1, "b,2014-01-02,1", at)]
+    feed = spark.createDataFrame(lines, "line_id bigint, file_name string, line_no bigint, raw string, arrived_at timestamp_ntz")
+    # The made-up second line cannot be read at the first attempt.
+    broken = feed.withColumn("raw", F.when(F.col("line_id") == 2, F.raise_error(F.lit("unreadable"))).otherwise(F.col("raw")))
+    with pytest.raises(Exception, match="unreadable"):
+        runs.resume_feed_load(store, broken).collect()
+    status = lambda: {r.file_name: r.status for r in latest_status(store.append_table("ingest_log")).collect()}
+    assert status() == {"f1": "failed", "f2": "failed"} and store.append_table("feed_transactions") is None
+    added = runs.resume_feed_load(store, feed)
+    assert {(r.file_name, r.line_no, r.sku) for r in added.collect()} == {("f1", 1, "a"), ("f2", 1, "b")}
+    assert status() == {"f1": "committed", "f2": "committed"}
+    assert runs.resume_feed_load(store, feed).count() == 0
+
+
+def test_withdrawn_files_can_be_loaded_again(spark, scratch_dir):
+    store = runs.open_store(spark, f"{scratch_dir}/store")
+    at = dt.datetime(2014, 1, 3)
+    row = lambda i, name, raw: (i, name, 1, raw, at)
+    frame = lambda rows: spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, raw string, arrived_at timestamp_ntz")
+    runs.resume_feed_load(store, frame([row(1, "f1", "a,2014-01-01,2.5")]))
+    since = dt.datetime.now()
+    wrong = [row(1, "f1", "a,2014-01-01,2.5"), row(2, "f2", "a,2014-01-01,900"), row(3, "f3", "nonsense")]
+    runs.resume_feed_load(store, frame(wrong))
+    changed = corrections.roll_back(store, since).collect()
+    assert [tuple(r) for r in changed] == [("a", dt.date(2014, 1, 1), 2, 1, Decimal("902.5"), Decimal("2.5"))]
+    assert [r.file_name for r in store.append_table("feed_transactions").collect()] == ["f1"]
+    assert store.append_table("feed_quarantine").isEmpty()
+    assert corrections.roll_back(store, since).isEmpty()
+    runs.resume_feed_load(store, frame([*wrong[:1], row(4, "f2", "a,2014-01-01,9"), wrong[2]]))
+    assert sorted(r.amount for r in store.append_table("feed_transactions").collect()) == [Decimal("2.5"), Decimal("9")]
