@@ -47,7 +47,7 @@ def merged(months: DataFrame) -> DataFrame:
 def idle_months(since: DataFrame, end: dt.date) -> DataFrame:
     """Months without any sale for every product of `since` (sku, day), with all days from `day` up to before `end`.
 
-    Merged with a product's sales, they make days without sales count as zero.
+    Taken together with the sums of a product's sales, they make days without sales count as zero.
     """
     last = F.lit(end - dt.timedelta(1))
     month = F.explode(F.sequence(F.trunc("day", "month"), F.trunc(last, "month"), F.expr("interval 1 month")))
@@ -74,7 +74,7 @@ SQUARES = " + ".join(f"{(1 if i == j else 2) << i + j} * {_dates_with(i, j)}" fo
 def moments(months: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFrame:
     """The moments that fix each product's scaler and models, as `training.feature_moments` gives them.
 
-    `months` has one row per product and month (see `merged`). Numerators of variances and covariances are exact, so a
+    Every day of a product is in one row of `months` only (see `merged`). Numerators of variances and covariances are exact, so a
     feature that never changes has deviation 0.
     """
     rows = months.selectExpr(

@@ -52,11 +52,13 @@ def monthly_demand(
     Models are trained on every calendar day from a product's first sale up to before `today`. Those days are never
     listed: sales and idle days are summed per month, and as forecasts are linear in the date, so is a month of them.
     """
-    sales = transactions.where(F.col("day") < date_lit(today)).join(catalog.select("sku"), "sku", "left_semi")
-    sold = sale_months.sale_months(sales)
+    sold = sale_months.sale_months(transactions.where(F.col("day") < date_lit(today)))
+    sold = sold.join(catalog.select("sku"), "sku", "left_semi")
     first = F.min(F.date_add("month", F.expr("bit_count((days & -days) - 1)"))).alias("day")
-    months = sold.unionByName(sale_months.idle_months(sold.groupBy("sku").agg(first), today))
-    fits = training.train_wide(sale_months.moments(sale_months.merged(months)), params)
+    calendar = sale_months.idle_months(sold.groupBy("sku").agg(first), today)
+    # The calendar has every day already, so sales add only their sums, and months need not be merged.
+    months = calendar.unionByName(sold.withColumn("days", F.lit(0)))
+    fits = training.train_wide(sale_months.moments(months), params)
 
     def demand(target: str) -> Column:
         seasons = sum(
