@@ -131,7 +131,8 @@ def refresh_changed(
 ) -> RunOutput:
     """Retrain only products with new sales, and bring their stored forecasts up to date, in one version."""
     changed = changed_products(txn, catalog, store.append_table("saved_models"))
-    return training_run(store, txn_daily(txn.join(changed, "sku", "left_semi")), params=params, horizon=horizon)
+    # Daily rows are joined rather than sales, as these would bring all sales of a product into one task.
+    return training_run(store, txn_daily(txn).join(changed, "sku", "left_semi"), params=params, horizon=horizon)
 
 
 def error_by_lead(writes: DataFrame, daily: DataFrame, last_day: Column) -> DataFrame:

@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescast.sources.parts import parts
+
 TXN_COLUMNS = ["txn_id", "sku", "sold_on", "amount", "recorded_at"]
 REQUIRED = ["sku", "sold_on", "amount"]
 
 
 def dedup_txn(txn: DataFrame) -> DataFrame:
     """One row per txn_id; copies are identical, so any one is kept, nulls included."""
-    return txn.select(*TXN_COLUMNS).distinct()
+    return txn.select(*TXN_COLUMNS).repartition(parts(txn), "txn_id").distinct()
 
 
 def complete_txn(txn: DataFrame) -> DataFrame:
     """Deduplicated transactions with sku, sold_on and amount all non-null."""
     cond = F.col("sku").isNotNull() & F.col("sold_on").isNotNull() & F.col("amount").isNotNull()
-    return dedup_txn(txn.where(cond))
+    return dedup_txn(txn).where(cond)
 
 
 def incomplete_txn(txn: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def incomplete_txn(txn: DataFrame) -> DataFrame:
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED])
     )
     cond = F.col("sku").isNull() | F.col("sold_on").isNull() | F.col("amount").isNull()
-    return dedup_txn(txn.where(cond)).withColumn("null_columns", missing)
+    return dedup_txn(txn).where(cond).withColumn("null_columns", missing)
 
 
 def txn_transactions(txn: DataFrame) -> DataFrame:
@@ -48,5 +50,5 @@ def txn_daily(txn: DataFrame) -> DataFrame:
     from salescast.operators.series import daily_rollup
 
     cond = F.col("sku").isNotNull() & F.col("sold_on").isNotNull() & F.col("amount").isNotNull()
-    rows = txn.where(cond).select("txn_id", "sku", F.col("sold_on").alias("day"), "amount").distinct()
-    return daily_rollup(rows)
+    rows = txn.where(cond).select("txn_id", "sku", F.col("sold_on").alias("day"), "amount")
+    return daily_rollup(rows.repartition(parts(txn), "txn_id").distinct())
