@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from salescast.functions.parsing import parsed_line
+from salescast.sources.feed import parse_lines
 
 # Made-up feed lines covering each rule; (raw, sku, sale_date, amount, reason).
 LINES = [
@@ -55,3 +56,16 @@ def test_line(parsed, raw, sku, day, amount, reason):
     assert p["sku"] == sku
     assert p["sale_date"] == day
     assert (p["amount"] is None and amount is None) or p["amount"] == amount
+
+
+def test_lines_are_split_and_read_once(spark):
+    lines = spark.createDataFrame([("a,2014-1-5,1.5",)], "raw string")
+    plan = parse_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert plan.count("as date)") == 1
+
+
+def test_line_breaks_count_as_space_around_amounts_only(spark):
+    lines = spark.createDataFrame([("a,2014-1-5,1.5\n",), ("a,2014-1-5\n,1.5",)], "raw string")
+    rows = {r["raw"]: (r["amount"], r["reject_reason"]) for r in parse_lines(lines).collect()}
+    assert rows == {"a,2014-1-5,1.5\n": (Decimal("1.5"), None), "a,2014-1-5\n,1.5": (None, "bad_date")}
